@@ -27,44 +27,52 @@ DISPLAY_NAMES = {
     "balanced": "均衡型自然衰减",
 }
 
-B = F.col("b_gap")
-R = F.col("r_gap")
+
+def _b() -> Column:
+    return F.col("b_gap")
+
+
+def _r() -> Column:
+    return F.col("r_gap")
 
 
 def state_4(s: Settings) -> Column:
     """Engagement state from days since the last bet (b) and last paid deposit (r)."""
+    b, r = _b(), _r()
     return (
         F.when(F.col("last_bet_day").isNull() & F.col("last_recharge_day").isNull(), "inactive")
         .when(F.col("last_bet_day").isNull(), "deposit_only")
         .when(F.col("last_recharge_day").isNull(), "play_only")
-        .when((B < s.stable_b) & (R < s.stable_r), "healthy")
-        .when((B >= s.lost_b) & (R >= s.lost_r), "lost")
-        .when((B >= s.stable_b) & (R >= s.stable_r), "high_risk")
+        .when((b < s.stable_b) & (r < s.stable_r), "healthy")
+        .when((b >= s.lost_b) & (r >= s.lost_r), "lost")
+        .when((b >= s.stable_b) & (r >= s.stable_r), "high_risk")
         .otherwise("slowing")
     )
 
 
 def lifecycle_tag() -> Column:
     """Lifecycle stage from lifetime paid deposits (n), gaps and average daily deposit."""
+    b, r = _b(), _r()
     n = F.col("total_recharge_count")
     reg = F.col("reg_gap")
     return (
         F.when((n == 0) & (reg < 3), "new_unpaid")
         .when(n == 0, "never_paid")
-        .when((n == 1) & (R >= 7), "one_time")
+        .when((n == 1) & (r >= 7), "one_time")
         .when(F.col("avg_recharge_per_day") >= 400, "high_value")
-        .when((R <= 7) | (B <= 7), "active")
-        .when((R < 15) | (B < 15), "silent")
+        .when((r <= 7) | (b <= 7), "active")
+        .when((r < 15) | (b < 15), "silent")
         .otherwise("churned")
     )
 
 
 def sub_state(s: Settings) -> Column:
     """Which of playing and paying stopped, for players who have done both."""
+    b, r = _b(), _r()
     return (
         F.when(F.col("last_bet_day").isNull() | F.col("last_recharge_day").isNull(), F.lit(None))
-        .when((B < s.stable_b) & (R >= s.stable_r), "plays_not_paying")
-        .when((B >= s.stable_b) & (R < s.stable_r), "pays_not_playing")
+        .when((b < s.stable_b) & (r >= s.stable_r), "plays_not_paying")
+        .when((b >= s.stable_b) & (r < s.stable_r), "pays_not_playing")
         .otherwise(F.lit(None))
         .cast("string")
     )

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.operators.profile import MEASURE_NAMES
 
 IDENTITY = (
     "as_of_date", "user_id", "user_name", "phone", "channel_raw", "vip_level",
@@ -20,8 +19,14 @@ LABELS_AND_FEATURES = (
     "p_short", "p_long", "profit_reason_tag", "pay_fail_rate_short", "pay_fail_rate_long",
     "pay_friction_tag",
 )
+# Day-D measures in overview order (successful withdrawals before the total).
+DAY_MEASURES = (
+    "recharge_amt_success", "recharge_cnt_success", "recharge_cnt_total", "recharge_cnt_fail",
+    "withdraw_amt_success", "withdraw_cnt_success", "withdraw_cnt_total", "withdraw_cnt_fail",
+    "withdraw_cnt_reject", "bet_cnt", "bet_amt", "payout", "profit", "bonus_cnt", "bonus_amt",
+)
 LIFETIME = ("total_recharge_count", "total_recharge_amount")
-OVERVIEW_COLUMNS = IDENTITY + RECENCY + LABELS_AND_FEATURES + tuple(MEASURE_NAMES) + LIFETIME
+OVERVIEW_COLUMNS = IDENTITY + RECENCY + LABELS_AND_FEATURES + DAY_MEASURES + LIFETIME
 
 
 def user_overview(labelled: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def user_overview(labelled: DataFrame) -> DataFrame:
     """
     return labelled.select(
         *IDENTITY, *RECENCY, *LABELS_AND_FEATURES,
-        *[F.col(f"day_{m}").alias(m) for m in MEASURE_NAMES],
+        *[F.col(f"day_{m}").alias(m) for m in DAY_MEASURES],
         F.col("cum_recharge_count").alias("total_recharge_count"),
         F.col("cum_recharge_amount").alias("total_recharge_amount"),
     )

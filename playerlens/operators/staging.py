@@ -22,7 +22,7 @@ from playerlens.functions.clean import (
 )
 from playerlens.sources.specs import LOAD_COLUMNS
 
-LOAD = [F.col(c) for c in LOAD_COLUMNS]
+LOAD = LOAD_COLUMNS
 
 
 def _keep_players(df: DataFrame) -> DataFrame:
