@@ -68,13 +68,14 @@ def user_login_latest(stg_user: DataFrame) -> DataFrame:
     return stg_user.groupBy("user_id").agg(F.max("last_login_time").alias("last_login_time_latest"))
 
 
+def recharge_order() -> list[Column]:
+    """Version order of deposit orders: payment (else creation) time, load time, file."""
+    return [F.coalesce("pay_time", "created_time"), F.col("ingested_at"), F.col("file_hash")]
+
+
 def fact_recharge(stg_recharge: DataFrame) -> DataFrame:
     """Current deposit order: newest ``coalesce(pay_time, created_time)``, then load time."""
-    return latest_by_key(
-        stg_recharge.where(not_blank("order_id")),
-        ["order_id"],
-        [F.coalesce("pay_time", "created_time"), F.col("ingested_at"), F.col("file_hash")],
-    )
+    return latest_by_key(stg_recharge.where(not_blank("order_id")), ["order_id"], recharge_order())
 
 
 def fact_bet(stg_bet: DataFrame) -> DataFrame:

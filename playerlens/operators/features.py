@@ -106,12 +106,30 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
-def _in_window(as_of: dt.date, n: int | None) -> Column:
+AS_OF_COLUMN = "as_of_date"
+
+
+def _as_of_parts(as_of: dt.date | str | None) -> tuple[Column, list[str], dt.date | None]:
+    """D as a literal for one date, or as the ``as_of_date`` column for many dates."""
+    if as_of is None or as_of == AS_OF_COLUMN:
+        return F.col(AS_OF_COLUMN), ["user_id", AS_OF_COLUMN], None
+    d = _as_date(as_of)
+    return F.lit(d), ["user_id"], d
+
+
+def _in_window(d: Column, lit_d: dt.date | None, n: int | None) -> Column:
     """``biz_date`` inside the closed range [D-(n-1), D]; empty for n <= 0 or NULL."""
     if n is None or n <= 0:
         return F.lit(False)
-    start = as_of - dt.timedelta(days=n - 1)
-    return F.col("biz_date").between(F.lit(start), F.lit(as_of))
+    if lit_d is not None:
+        return F.col("biz_date").between(F.lit(lit_d - dt.timedelta(days=n - 1)), F.lit(lit_d))
+    return F.col("biz_date").between(F.date_sub(d, n - 1), d)
+
+
+def explode_dates(df: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Repeat every row once per as-of date, as an ``as_of_date`` column (no join)."""
+    arr = F.array(*[F.lit(x) for x in sorted(set(dates))])
+    return df.withColumn(AS_OF_COLUMN, F.explode(arr))
 
 
 def _wsum(measure: str, window: Column, money: bool) -> Column:
@@ -164,10 +182,13 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
     Columns: last activity days (<= D), the 21 window sums, lifetime paid
     deposits up to D with an attempt flag, and the fifteen day-D measures
     (NULL when the player has no row for D). One aggregate, one shuffle.
+    With ``as_of="as_of_date"`` the profile carries one copy of each row per
+    as-of date (see ``explode_dates``) and the result has one row per player
+    and date, so a range of dates is still a single aggregate.
     """
-    d = _as_date(as_of)
-    upto = F.col("biz_date") <= F.lit(d)
-    on_d = F.col("biz_date") == F.lit(d)
+    d, group, lit_d = _as_of_parts(as_of)
+    upto = F.col("biz_date") <= d
+    on_d = F.col("biz_date") == d
     aggs = [
         F.max(F.when(upto & (F.col("bet_cnt") > 0), F.col("biz_date"))).alias("last_bet_day"),
         F.max(F.when(upto & (F.col("recharge_cnt_success") > 0), F.col("biz_date"))).alias("last_recharge_day"),
@@ -175,7 +196,7 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
         F.max(F.when(upto & (F.col("withdraw_cnt_success") > 0), F.col("biz_date"))).alias("last_withdraw_day"),
     ]
     for name, measure, window in WINDOW_SUMS:
-        aggs.append(_wsum(measure, _in_window(d, getattr(s, window)), measure in _MONEY).alias(name))
+        aggs.append(_wsum(measure, _in_window(d, lit_d, getattr(s, window)), measure in _MONEY).alias(name))
     aggs += [
         (F.sum(F.when(upto, F.col("recharge_cnt_total")).otherwise(F.lit(0))) > 0).alias("has_attempt"),
         _wsum("recharge_cnt_success", upto, False).alias("total_recharge_count"),
@@ -183,7 +204,7 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
     ]
     for name, _ in MEASURES:
         aggs.append(F.max(F.when(on_d, F.col(name))).alias(f"day_{name}"))
-    return profile.groupBy("user_id").agg(*aggs)
+    return profile.groupBy(*group).agg(*aggs)
 
 
 def feature_columns(s: Settings) -> list[Column]:
@@ -237,29 +258,30 @@ def user_cumulative(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
 def user_frame(fact_user: DataFrame, summary: DataFrame, s: Settings, as_of: dt.date | str) -> DataFrame:
     """Known players joined to their profile summary and features: the label inputs and more.
 
-    ``fact_user`` and the summary are both keyed by ``user_id``; the left join
+    ``fact_user`` and the summary are both keyed by ``user_id`` (plus
+    ``as_of_date`` for many dates, with ``fact_user`` exploded likewise); the left join
     keeps every known player, and players seen only in activity are dropped.
     ``cum_recharge_*`` are the lifetime figures as reported (NULL without a
     dated attempt), ``total_recharge_*`` the ones the labels read (0 then).
     """
-    d = _as_date(as_of)
+    d, group, _ = _as_of_parts(as_of)
     days = ["last_bet_day", "last_recharge_day", "last_recharge_attempt_day", "last_withdraw_day"]
     day_measures = [f"day_{m}" for m, _ in MEASURES]
     summ = summary.select(
-        "user_id", *days, *day_measures,
+        *group, *days, *day_measures,
         F.when(F.col("has_attempt"), F.col("total_recharge_count")).alias("cum_recharge_count"),
         F.when(F.col("has_attempt"), F.col("total_recharge_amount")).alias("cum_recharge_amount"),
         *feature_columns(s),
     )
-    joined = fact_user.join(summ, on="user_id", how="left")
-    reg_gap = day_gap(F.to_date("register_time"), F.lit(d))
+    joined = fact_user.join(summ, on=group, how="left")
+    reg_gap = day_gap(F.to_date("register_time"), d)
     total_amt = F.coalesce(F.col("cum_recharge_amount"), F.lit(0.0))
     return joined.select(
-        *[F.col(c) for c in fact_user.columns],
-        F.lit(d).alias("as_of_date"),
+        *[F.col(c) for c in fact_user.columns if c != AS_OF_COLUMN],
+        d.alias(AS_OF_COLUMN),
         *days, *day_measures, "cum_recharge_count", "cum_recharge_amount",
-        day_gap("last_bet_day", F.lit(d)).alias("b_gap"),
-        day_gap("last_recharge_day", F.lit(d)).alias("r_gap"),
+        day_gap("last_bet_day", d).alias("b_gap"),
+        day_gap("last_recharge_day", d).alias("r_gap"),
         reg_gap.alias("reg_gap"),
         F.coalesce(F.col("cum_recharge_count"), F.lit(0).cast("bigint")).alias("total_recharge_count"),
         total_amt.alias("total_recharge_amount"),

@@ -123,3 +123,34 @@ class AsOfModel:
     @cached_property
     def overview(self) -> DataFrame:
         return ov.user_overview(self.labelled)
+
+
+class DateRangeModel(AsOfModel):
+    """Features, labels and overview for many as-of dates in one plan.
+
+    Profile and player rows are repeated once per date with ``explode`` and the
+    summary is grouped by ``(user_id, as_of_date)``: one aggregate and one join
+    for the whole range instead of one job per date.
+    """
+
+    def __init__(self, fact_user: DataFrame, profile: DataFrame, settings: ft.Settings, dates: list[dt.date]):
+        super().__init__(fact_user, profile, settings, max(dates))
+        self.dates = sorted(set(dates))
+
+    @classmethod
+    def of_range(cls, mart: Mart, settings: ft.Settings, dates: list[dt.date]) -> "DateRangeModel":
+        return cls(mart.fact_user, mart.profile, settings, dates)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return ft.profile_summary(ft.explode_dates(self.profile, self.dates), self.settings, ft.AS_OF_COLUMN)
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        users = ft.explode_dates(self.fact_user, self.dates)
+        return ft.user_frame(users, self.summary, self.settings, ft.AS_OF_COLUMN)
+
+
+def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Every date of the closed range [start, end]."""
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

@@ -57,13 +57,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (a marker or a pointer); fails if it exists."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, False)
+    """Create a small text file (a marker or a pointer) atomically; fails if it exists.
+
+    The bytes go to a hidden temporary name first and are renamed into place,
+    so a reader sees the whole file or none of it.
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(tmp, hpath):
+        raise RuntimeError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -85,7 +92,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
 # -- whole-table versions ----------------------------------------------------
