@@ -187,3 +187,47 @@ def read_slices(
     full = type(schema)([*schema.fields, type(schema.fields[0])("v", StringType(), True)])
     df = spark.read.schema(full).option("basePath", table).parquet(*paths)
     return df.select(*columns)
+
+
+# -- partition-versioned tables ----------------------------------------------
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_partitions(df: DataFrame, table: str, col: str) -> str:
+    """Write the full content of the partitions present in ``df`` as a new version.
+
+    Readers take each partition from the newest version that holds it, so a
+    job that changed a few dates writes only those dates.
+    """
+    return write_version(df, table, [col])
+
+
+def _partition_paths(spark: SparkSession, table: str, col: str) -> dict[str, list[str]]:
+    """Newest committed version folder per partition, grouped by version."""
+    chosen: dict[str, str] = {}
+    versions = sorted((d for d in _list_dirs(spark, table) if d.startswith("v=")), reverse=True)
+    for v in versions:
+        vpath = os.path.join(table, v)
+        if not _committed(spark, vpath):
+            continue
+        for part in _list_dirs(spark, vpath):
+            if part.startswith(f"{col}=") and part not in chosen:
+                chosen[part] = vpath
+    grouped: dict[str, list[str]] = {}
+    for part, vpath in chosen.items():
+        grouped.setdefault(vpath, []).append(os.path.join(vpath, part))
+    return grouped
+
+
+def read_partitions(spark: SparkSession, table: str, col: str, schema, columns: list[str]) -> DataFrame:
+    """The current content of a partition-versioned table."""
+    frames = []
+    for vpath, paths in _partition_paths(spark, table, col).items():
+        frames.append(spark.read.schema(schema).option("basePath", vpath).parquet(*sorted(paths)).select(*columns))
+    if not frames:
+        return spark.createDataFrame([], schema).select(*columns)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
