@@ -231,3 +231,52 @@ def read_partitions(spark: SparkSession, table: str, col: str, schema, columns:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# -- append-once batches ---------------------------------------------------------
+
+def batch_committed(spark: SparkSession, table: str, batch_id: str) -> bool:
+    base = os.path.join(table, f"batch={batch_id}")
+    return any(_committed(spark, os.path.join(base, a)) for a in _list_dirs(spark, base) if a.startswith("a="))
+
+
+def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[str] | None = None) -> bool:
+    """Append ``df`` as batch ``batch_id`` unless that batch is already committed.
+
+    Each attempt writes its own folder; a rerun of a committed batch writes
+    nothing, and an attempt that died half-way is never read. Returns whether
+    rows were written.
+    """
+    spark = df.sparkSession
+    if batch_committed(spark, table, batch_id):
+        return False
+    path = os.path.join(table, f"batch={batch_id}", f"a={new_stamp()}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
+def batch_paths(spark: SparkSession, table: str) -> list[str]:
+    """The first committed attempt of every batch of an append-once table."""
+    out = []
+    for b in sorted(_list_dirs(spark, table)):
+        if not b.startswith("batch="):
+            continue
+        base = os.path.join(table, b)
+        for a in sorted(d for d in _list_dirs(spark, base) if d.startswith("a=")):
+            if _committed(spark, os.path.join(base, a)):
+                out.append(os.path.join(base, a))
+                break
+    return out
+
+
+def read_batches(spark: SparkSession, table: str, schema, columns: list[str]) -> DataFrame | None:
+    """All committed batches of an append-once table in one scan, or None when there are none."""
+    paths = batch_paths(spark, table)
+    if not paths:
+        return None
+    full = type(schema)([*schema.fields, type(schema.fields[0])("batch", StringType(), True),
+                         type(schema.fields[0])("a", StringType(), True)])
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).select(*columns)
