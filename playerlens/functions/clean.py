@@ -46,7 +46,7 @@ def unescape_text(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Money text to double: NULL is 0; apostrophes and commas removed; anything else NULL."""
     raw = _col(c)
-    x = F.regexp_replace(F.btrim(raw, F.lit("'")), ",", "")
+    x = F.replace(F.btrim(raw, F.lit("'")), F.lit(","), F.lit(""))
     parsed = F.when(x.rlike(PLAIN_DECIMAL), x.try_cast("double"))
     return F.when(raw.isNull(), F.lit(0.0)).otherwise(parsed)
 

@@ -1,20 +1,24 @@
 """Facts: the current version of every record.
 
-``latest_by_key`` picks, per key, the row with the greatest ordering tuple by
-taking ``max`` of a struct whose leading fields are the ordering keys and whose
-last field is the whole row. Struct comparison puts NULL below any value, so a
-NULL key loses, and remaining ties are broken by the row's content, which makes
-the winner deterministic. Being an aggregate, it is combined map-side before
-the shuffle, so a key holding a large share of all rows (a hot player with
-many snapshots) is reduced in every map task instead of landing whole in one
-reducer.
+``latest_by_key`` keeps, per key, the row with the greatest ordering tuple:
+the ordering keys descending with NULLs last, then every column of the row
+descending, so rows tied on the ordering keys still have one deterministic
+winner. It is a ``row_number() == 1`` filter, which Spark plans with a
+partial ``WindowGroupLimit`` before the shuffle: every map task keeps one row
+per key, so a key holding a large share of all rows (a hot player with many
+snapshots) is reduced in every map task instead of landing whole in one
+reducer, and unused columns are pruned through the window. When further
+per-key aggregates are needed in the same pass (the greatest login over all
+of a player's versions), the same winner is taken as ``max`` of a struct of
+the ordering keys and the row, a partial aggregate with the same map-side
+reduction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.clean import not_blank
@@ -31,8 +35,11 @@ def latest_by_key(
     ``extra_aggs`` maps column names to further aggregates over the same groups;
     each replaces (or adds) that column of the winning row.
     """
-    extra_aggs = extra_aggs or {}
     columns = df.columns
+    if not extra_aggs:
+        ranking = [o.desc_nulls_last() for o in order] + [F.col(c).desc_nulls_last() for c in columns]
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+        return df.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
