@@ -17,7 +17,9 @@ LAYERS = (
     "user_login_latest", "recharge_daily", "withdraw_daily", "bet_daily", "bonus_daily",
     "activity_spine", "user_profile_daily", "resolve_thresholds", "user_last_activity",
     "trailing_window_sums", "user_window_metrics", "user_cumulative", "label_inputs",
-    "user_state_engine", "user_overview",
+    "user_state_engine", "user_overview", "standardize_codes", "id_audit", "order_status_history",
+    "user_full_backfill", "state_by_channel", "user_lookup", "gate_label_domain", "gate_bonus_reconciliation",
+    "gate_status_drift", "daily_active_players_approx",
 )
 
 # Queries answered by a projection of a layer.
