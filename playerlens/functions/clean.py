@@ -6,6 +6,9 @@ whole-stage code generation; none of them evaluates Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +94,24 @@ def not_blank(c: Column | str) -> Column:
     """True for a non-NULL, non-empty string."""
     x = _col(c)
     return x.isNotNull() & (x != "")
+
+
+# The operator's business day runs on India Standard Time.
+BUSINESS_ZONE = "Asia/Kolkata"
+
+
+def default_as_of(now_utc: dt.datetime, zone: str = BUSINESS_ZONE) -> dt.date:
+    """The usual as-of date of a run started at ``now_utc``: yesterday in the business time zone."""
+    local = now_utc.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(zone))
+    return local.date() - dt.timedelta(days=1)
+
+
+def business_date(ts: Column | str) -> Column:
+    """The calendar day of a zone-less event time."""
+    return F.to_date(_col(ts))
+
+
+def as_of_from_utc(now_utc: Column | str, zone: str = BUSINESS_ZONE) -> Column:
+    """``default_as_of`` as a column: yesterday in the business zone of a UTC time."""
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(now_utc).cast("timestamp_ntz"))
+    return F.date_sub(F.to_date(local), 1)

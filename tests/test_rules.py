@@ -185,3 +185,11 @@ def test_decay_funding_friction_profit(spark):
     assert [g["funding_type"] for g in got][2] == "cash_out"
     assert [g["pay_friction_tag"] for g in got][2:4] == ["acute", "persistent"]
     assert [g["profit_reason_tag"] for g in got] == [None, None, "profit_exit", "loss_driven", "volatile", "volatile"]
+
+
+def test_default_as_of_is_yesterday_in_india(spark):
+    assert C.default_as_of(dt.datetime(2026, 3, 31, 19, 0)) == dt.date(2026, 3, 31)
+    assert C.default_as_of(dt.datetime(2026, 3, 31, 18, 0)) == dt.date(2026, 3, 30)
+    got = spark.createDataFrame([(dt.datetime(2026, 3, 31, 19, 0),)], "t timestamp_ntz").select(
+        C.as_of_from_utc("t").alias("d")).first()["d"]
+    assert got == dt.date(2026, 3, 31)
