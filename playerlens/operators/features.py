@@ -132,6 +132,69 @@ def explode_dates(df: DataFrame, dates: list[dt.date]) -> DataFrame:
     return df.withColumn(AS_OF_COLUMN, F.explode(arr))
 
 
+def longest_window(s: Settings) -> int:
+    return max(1, *(getattr(s, w) or 0 for w in ("bet_s", "bet_l", "wd_s", "wd_l", "p_s", "p_l", "pf_s", "pf_l")))
+
+
+def range_profile(profile: DataFrame, s: Settings, dates: list[dt.date]) -> DataFrame:
+    """Profile rows repeated for many as-of dates, with only as many rows as the dates need.
+
+    * Rows inside the range or its trailing windows are repeated for every
+      as-of date on or after their day (``filter`` on a literal date array).
+    * Older rows lie outside every window of every date and only feed the
+      last-activity days and lifetime sums, so each player's older rows are
+      first compacted to at most four rows (last bet day, last paid deposit day
+      with the lifetime paid sums, last attempt day with the attempt count,
+      last paid withdrawal day) and those are repeated for every date.
+    * One zero row per profiled player and date keeps every player present,
+      which is what undated and future rows contribute.
+
+    ``profile_summary(range_profile(...), s, "as_of_date")`` equals the
+    summary of each date computed on its own.
+    """
+    wanted = sorted(set(dates))
+    first, last = wanted[0], wanted[-1]
+    cutoff = first - dt.timedelta(days=longest_window(s) - 1)
+    arr = F.array(*[F.lit(x) for x in wanted])
+    zeros = {name: (F.lit(0.0) if kind == "money" else F.lit(0).cast("bigint")) for name, kind in MEASURES}
+
+    def shaped(date_col: Column, values: dict[str, Column]) -> list[Column]:
+        return [F.col("user_id"), date_col.alias("biz_date"),
+                *[values.get(n, zeros[n]).alias(n) for n, _ in MEASURES]]
+
+    recent = profile.where(F.col("biz_date").between(F.lit(cutoff), F.lit(last))).withColumn(
+        AS_OF_COLUMN, F.explode(F.filter(arr, lambda d: d >= F.col("biz_date"))))
+
+    older = profile.where(F.col("biz_date") < F.lit(cutoff))
+    money = MONEY_SUM_TYPE
+    old = older.groupBy("user_id").agg(
+        F.max(F.when(F.col("bet_cnt") > 0, F.col("biz_date"))).alias("_bet_day"),
+        F.max(F.when(F.col("recharge_cnt_success") > 0, F.col("biz_date"))).alias("_paid_day"),
+        F.max(F.when(F.col("recharge_cnt_total") > 0, F.col("biz_date"))).alias("_try_day"),
+        F.max(F.when(F.col("withdraw_cnt_success") > 0, F.col("biz_date"))).alias("_wd_day"),
+        F.sum("recharge_cnt_success").alias("_paid_n"),
+        F.sum(F.col("recharge_amt_success").cast(money)).cast("double").alias("_paid_amt"),
+        F.sum("recharge_cnt_total").alias("_try_n"),
+    )
+    compact = (
+        old.where(F.col("_bet_day").isNotNull()).select(*shaped(F.col("_bet_day"), {"bet_cnt": F.lit(1).cast("bigint")}))
+        .unionByName(old.where(F.col("_paid_day").isNotNull()).select(*shaped(F.col("_paid_day"), {
+            "recharge_cnt_success": F.col("_paid_n").cast("bigint"), "recharge_amt_success": F.col("_paid_amt")})))
+        .unionByName(old.where(F.col("_try_day").isNotNull()).select(*shaped(F.col("_try_day"), {
+            "recharge_cnt_total": F.col("_try_n").cast("bigint")})))
+        .unionByName(old.where(F.col("_wd_day").isNotNull()).select(*shaped(F.col("_wd_day"), {
+            "withdraw_cnt_success": F.lit(1).cast("bigint")})))
+        .withColumn(AS_OF_COLUMN, F.explode(arr))
+    )
+    present = (
+        profile.select("user_id").distinct()
+        .select(*shaped(F.lit(None).cast("date"), {}))
+        .withColumn(AS_OF_COLUMN, F.explode(arr))
+    )
+    cols = ["user_id", "biz_date", *[n for n, _ in MEASURES], AS_OF_COLUMN]
+    return recent.select(*cols).unionByName(compact.select(*cols)).unionByName(present.select(*cols))
+
+
 def _wsum(measure: str, window: Column, money: bool) -> Column:
     if money:
         x = F.when(window, F.col(measure).cast(MONEY_SUM_TYPE)).otherwise(F.lit(0).cast(MONEY_SUM_TYPE))

@@ -104,52 +104,64 @@ def _pairs(df: DataFrame) -> DataFrame:
     return df.select(*PAIR)
 
 
-def fold(old: FactSet, delta: RawExports, all_bonus_raw: DataFrame, ledger: DataFrame) -> tuple[FactSet, DataFrame]:
+ALL_SOURCES = ("users", "recharge", "withdraw", "bet", "bonus")
+
+
+def fold(old: FactSet, delta: RawExports, all_bonus_raw: DataFrame, ledger: DataFrame,
+         sources: tuple[str, ...] = ALL_SOURCES) -> tuple[FactSet, DataFrame]:
     """Fold the raw rows of ``delta`` into ``old``.
 
     ``all_bonus_raw`` holds every raw bonus row loaded so far (delta included)
     and ``ledger`` the full file ledger; both are read only for the load dates
-    whose bonus files changed. Returns the new facts and the distinct
-    (user_id, biz_date) pairs whose profile rows must be recomputed.
+    whose bonus files changed. ``sources`` names the fact tables the delta can
+    touch; the others are passed through unchanged. Returns the new facts and
+    the distinct (user_id, biz_date) pairs whose profile rows must be recomputed.
     """
-    affected = []
+    affected = [old.recharge.limit(0).select(*PAIR)]
+    users, recharge, withdraw, bet, bonus = old.users, old.recharge, old.withdraw, old.bet, old.bonus
+
+    if "users" in sources:
+        users = _fold_users(old.users, delta.users)
+    if "recharge" in sources:
+        sr = st.stage_recharge(delta.deposits).where(not_blank("order_id"))
+        r_win, r_touched = _fold_keyed(old.recharge, sr, ["order_id"], fx.recharge_order())
+        affected += [_pairs(old.recharge.join(r_touched, "order_id", "left_semi")), _pairs(r_win)]
+        recharge = _replace(old.recharge, r_win, r_touched, ["order_id"])
+    if "withdraw" in sources:
+        sw = st.stage_withdraw(delta.withdrawals).where(not_blank("withdraw_id"))
+        w_win, w_touched = _fold_keyed(old.withdraw, sw, ["withdraw_id"], withdraw_order())
+        affected += [_pairs(old.withdraw.join(w_touched, "withdraw_id", "left_semi")), _pairs(w_win)]
+        withdraw = _replace(old.withdraw, w_win, w_touched, ["withdraw_id"])
+    if "bet" in sources:
+        sb = st.stage_bet(delta.bets).where(not_blank("bet_id"))
+        keys = ["user_id", "biz_date", "bet_id"]
+        b_win, b_touched = _fold_keyed(old.bet, sb, keys, bet_order())
+        affected += [_pairs(b_win)]
+        bet = _replace(old.bet, b_win, b_touched, keys)
+    if "bonus" in sources:
+        days = delta.bonuses.select("dt").unionByName(
+            delta.ledger.where(F.col("source") == "bonus").select("dt")).distinct()
+        bonus_new = st.stage_bonus(all_bonus_raw.join(days, "dt", "left_semi"), ledger.join(days, "dt", "left_semi"))
+        affected += [_pairs(old.bonus.join(days, "dt", "left_semi")), _pairs(bonus_new)]
+        bonus = old.bonus.join(days, "dt", "left_anti").unionByName(bonus_new.select(*old.bonus.columns))
+
+    pairs = affected[0]
+    for p in affected[1:]:
+        pairs = pairs.unionByName(p)
+    return FactSet(users, recharge, withdraw, bet, bonus), pairs.distinct()
 
-    su = st.stage_user(delta.users)
+
+def _fold_users(old_users: DataFrame, delta_users: DataFrame) -> DataFrame:
+    """New player winners: the touched players' stored winner and new versions, greatest login kept."""
+    su = st.stage_user(delta_users)
     u_new = user_winners(su)
     u_touched = su.select("user_id").distinct()
-    u_old = old.users.join(u_touched, "user_id", "left_semi")
+    u_old = old_users.join(u_touched, "user_id", "left_semi")
     merged = u_old.drop(MAX_LOGIN).unionByName(u_new.drop(MAX_LOGIN))
     u_win = fx.latest_by_key(merged, ["user_id"], user_order())
     logins = u_old.select("user_id", MAX_LOGIN).unionByName(u_new.select("user_id", MAX_LOGIN)).groupBy("user_id").agg(
         F.max(MAX_LOGIN).alias(MAX_LOGIN))
-    users = _replace(old.users, u_win.join(logins, "user_id"), u_touched, ["user_id"])
-
-    sr = st.stage_recharge(delta.deposits).where(not_blank("order_id"))
-    r_win, r_touched = _fold_keyed(old.recharge, sr, ["order_id"], fx.recharge_order())
-    affected += [_pairs(old.recharge.join(r_touched, "order_id", "left_semi")), _pairs(r_win)]
-    recharge = _replace(old.recharge, r_win, r_touched, ["order_id"])
-
-    sw = st.stage_withdraw(delta.withdrawals).where(not_blank("withdraw_id"))
-    w_win, w_touched = _fold_keyed(old.withdraw, sw, ["withdraw_id"], withdraw_order())
-    affected += [_pairs(old.withdraw.join(w_touched, "withdraw_id", "left_semi")), _pairs(w_win)]
-    withdraw = _replace(old.withdraw, w_win, w_touched, ["withdraw_id"])
-
-    sb = st.stage_bet(delta.bets).where(not_blank("bet_id"))
-    keys = ["user_id", "biz_date", "bet_id"]
-    b_win, b_touched = _fold_keyed(old.bet, sb, keys, bet_order())
-    affected += [_pairs(b_win)]
-    bet = _replace(old.bet, b_win, b_touched, keys)
-
-    days = delta.bonuses.select("dt").unionByName(delta.ledger.where(F.col("source") == "bonus").select("dt")).distinct()
-    bonus_new = st.stage_bonus(all_bonus_raw.join(days, "dt", "left_semi"), ledger.join(days, "dt", "left_semi"))
-    old_bonus_days = old.bonus.join(days, "dt", "left_semi")
-    affected += [_pairs(old_bonus_days), _pairs(bonus_new)]
-    bonus = old.bonus.join(days, "dt", "left_anti").unionByName(bonus_new.select(*old.bonus.columns))
-
-    pairs = affected[0]
-    for p in affected[1:]:
-        pairs = pairs.unionByName(p)
-    return FactSet(users, recharge, withdraw, bet, bonus), pairs.distinct()
+    return _replace(old_users, u_win.join(logins, "user_id"), u_touched, ["user_id"])
 
 
 def profile_for(facts: FactSet, pairs: DataFrame | None = None) -> DataFrame:

@@ -128,9 +128,10 @@ class AsOfModel:
 class DateRangeModel(AsOfModel):
     """Features, labels and overview for many as-of dates in one plan.
 
-    Profile and player rows are repeated once per date with ``explode`` and the
-    summary is grouped by ``(user_id, as_of_date)``: one aggregate and one join
-    for the whole range instead of one job per date.
+    Profile rows are repeated per date only as far as each date needs them
+    (``features.range_profile``), player rows once per date, and the summary is
+    grouped by ``(user_id, as_of_date)``: one aggregate and one join for the
+    whole range instead of one job per date.
     """
 
     def __init__(self, fact_user: DataFrame, profile: DataFrame, settings: ft.Settings, dates: list[dt.date]):
@@ -143,7 +144,8 @@ class DateRangeModel(AsOfModel):
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ft.profile_summary(ft.explode_dates(self.profile, self.dates), self.settings, ft.AS_OF_COLUMN)
+        return ft.profile_summary(ft.range_profile(self.profile, self.settings, self.dates), self.settings,
+                                  ft.AS_OF_COLUMN)
 
     @cached_property
     def frame(self) -> DataFrame:

@@ -237,7 +237,15 @@ def mart_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def publish_for(spark: SparkSession, mart: Mart, model: AsOfModel, release_root: str, release_id: str,
                 loaded_at: dt.datetime, history_dir: str, include_contacts: DataFrame | None = None) -> DataFrame:
-    """Gate, write, audit and switch one release of the serving tables for D."""
+    """Gate, write, audit and switch one release of the serving tables for D.
+
+    The labelled players are materialised once (``checkpoint`` into the shared
+    checkpoint folder), so the gates and every published table read them
+    instead of recomputing the chain.
+    """
+    labelled = model.labelled.checkpoint(eager=True)
+    model = AsOfModel(model.fact_user, model.profile, model.settings, model.as_of)
+    model.__dict__["labelled"] = labelled
     gates = gates_for(mart, model).collect()
     if any(r["blocked"] for r in gates):
         failed = [r["check"] for r in gates if r["severity"] == qa.BLOCK and not r["passed"]]
@@ -262,8 +270,14 @@ def publish_for(spark: SparkSession, mart: Mart, model: AsOfModel, release_root:
 
 def publish_release(spark: SparkSession, data_dir: str, as_of=None, release_id: str | None = None,
                     release_root: str | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Publish the serving tables for D as a new release if the gates pass."""
-    mart = load_mart(spark, data_dir)
+    """Publish the serving tables for D as a new release if the gates pass.
+
+    Facts are built once: the player facts and the profile are checkpointed
+    before the labels, gates and release read them.
+    """
+    mart = StoredMart(load_mart(spark, data_dir).raw)
+    mart.set("fact_user", mart.fact_user.checkpoint(eager=True))
+    mart.set("profile", mart.profile.checkpoint(eager=True))
     model = AsOfModel.of(mart, load_settings(spark, data_dir), as_date(as_of))
     root = release_root or storage.run_path(spark, "releases")
     rid = release_id or f"r{model.as_of:%Y%m%d}"

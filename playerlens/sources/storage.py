@@ -111,6 +111,10 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table``; returns the version path."""
     path = os.path.join(table, f"v={new_stamp()}")
+    if partition_by:
+        # Cluster rows by the partition value first: each task then writes a few
+        # partition folders instead of every task writing a file into every folder.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
