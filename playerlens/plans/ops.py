@@ -119,11 +119,11 @@ def range_history(spark: SparkSession, data_dir: str, dates: list[dt.date], load
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, start=None, end=None, loaded_at: dt.datetime | None = None,
                       resume: bool = True, history_dir: str | None = None) -> DataFrame:
-    """History for every date of [start, end], computed in one plan and stored one slice per date.
+    """History for every date of [start, end], computed in one plan and written as one slice per date.
 
     With ``resume`` the dates up to the latest date already in the history keep
-    their slices. The computed range is checkpointed once, then each date's
-    slice is a filtered write of it.
+    their slices. All dates of the run are written by a single job and then
+    marked committed, so a run that stops early leaves no partial date.
     """
     first = as_date(start, dt.date(2026, 3, 1))
     last = as_date(end, DEFAULT_AS_OF)
@@ -135,9 +135,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, start=None, end=None,
         if done:
             todo = [d for d in wanted if d > max(done)]
     if todo:
-        rows = range_history(spark, data_dir, todo, loaded_at).checkpoint(eager=True)
-        for d in todo:
-            storage.replace_date_slice(rows.where(F.col("as_of_date") == F.lit(d)), table, "as_of_date", d)
+        storage.replace_date_slices(range_history(spark, data_dir, todo, loaded_at), table, "as_of_date", todo)
     schema = range_overview(spark, data_dir, [last]).schema
     full = T.StructType([*schema.fields, T.StructField("loaded_at", T.TimestampType(), True)])
     return storage.read_slices(spark, table, "as_of_date", full, HISTORY_COLUMNS, wanted)

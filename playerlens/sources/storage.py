@@ -160,6 +160,22 @@ def replace_date_slice(df: DataFrame, table: str, col: str, value: dt.date) -> D
     return stored.select(F.lit(value).alias(col), "*").select(*columns)
 
 
+def replace_date_slices(df: DataFrame, table: str, col: str, values: list[dt.date]) -> None:
+    """Make the rows of ``df`` the slices of every date in ``values``, written by one job.
+
+    All slices of one call share a version stamp: the job writes
+    ``<col>=<date>/v=<stamp>`` folders for the dates that have rows, then each
+    date (rows or not) gets its commit marker, so a date without rows becomes
+    an empty slice and a job that dies before the markers changes nothing.
+    """
+    spark = df.sparkSession
+    stamp = new_stamp()
+    body = df.where(F.col(col).isin(*values)).withColumn("v", F.lit(stamp))
+    body.repartition(col).write.mode("append").partitionBy(col, "v").parquet(table)
+    for value in values:
+        write_text(spark, os.path.join(_slice_dir(table, col, value), f"v={stamp}", "_SUCCESS"), "")
+
+
 def slice_values(spark: SparkSession, table: str, col: str) -> list[dt.date]:
     """Dates that have a committed slice."""
     out = []
