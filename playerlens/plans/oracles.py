@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, written independently of the Spark plans.
+"""Independent DuckDB SQL stating what each job returns, written apart from the Spark plans.
 
 Each file in ``sql/`` computes one table from the tables below it, over views
 named after the stored tables. ``oracle_query(name)`` chains the layers as
