@@ -19,7 +19,11 @@ DATETIME_TEXT = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0
 SLASH_DATE_TEXT = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 DASH_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
-# Money is summed as an exact decimal so that sums do not depend on row order.
+# Money is summed exactly, as whole micro-units (six decimals) in bigint: the sum
+# does not depend on row order or partitioning, and long additions stay inside
+# generated code (a wide decimal buffer would not).
+MONEY_SCALE = 1_000_000
+# Decimal type used to print exact money values.
 MONEY_SUM_TYPE = "decimal(38,6)"
 
 
@@ -75,9 +79,19 @@ def parse_date(c: Column | str) -> Column:
     return F.coalesce(slash, dash)
 
 
+def to_micros(c: Column | str) -> Column:
+    """A money value as whole micro-units (rounded half up at the sixth decimal)."""
+    return F.round(_col(c) * F.lit(float(MONEY_SCALE))).cast("bigint")
+
+
+def from_micros(c: Column | str) -> Column:
+    """Micro-units back to a money double (the nearest double to the exact value)."""
+    return _col(c).cast("double") / F.lit(float(MONEY_SCALE))
+
+
 def money_sum(c: Column | str) -> Column:
     """Exact sum of a double money column, NULL as 0, returned as double."""
-    return F.sum(F.coalesce(_col(c), F.lit(0.0)).cast(MONEY_SUM_TYPE)).cast("double")
+    return from_micros(F.sum(to_micros(F.coalesce(_col(c), F.lit(0.0)))))
 
 
 def day_gap(day: Column | str, as_of: Column) -> Column:

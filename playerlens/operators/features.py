@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerlens.functions.clean import MONEY_SUM_TYPE, day_gap, safe_ratio
+from playerlens.functions.clean import day_gap, from_micros, safe_ratio, to_micros
 from playerlens.operators.profile import MEASURES
 
 # Label settings: output column, stored key, fallback when the key is absent, kind.
@@ -166,14 +166,13 @@ def range_profile(profile: DataFrame, s: Settings, dates: list[dt.date]) -> Data
         AS_OF_COLUMN, F.explode(F.filter(arr, lambda d: d >= F.col("biz_date"))))
 
     older = profile.where(F.col("biz_date") < F.lit(cutoff))
-    money = MONEY_SUM_TYPE
     old = older.groupBy("user_id").agg(
         F.max(F.when(F.col("bet_cnt") > 0, F.col("biz_date"))).alias("_bet_day"),
         F.max(F.when(F.col("recharge_cnt_success") > 0, F.col("biz_date"))).alias("_paid_day"),
         F.max(F.when(F.col("recharge_cnt_total") > 0, F.col("biz_date"))).alias("_try_day"),
         F.max(F.when(F.col("withdraw_cnt_success") > 0, F.col("biz_date"))).alias("_wd_day"),
         F.sum("recharge_cnt_success").alias("_paid_n"),
-        F.sum(F.col("recharge_amt_success").cast(money)).cast("double").alias("_paid_amt"),
+        from_micros(F.sum(to_micros(F.col("recharge_amt_success")))).alias("_paid_amt"),
         F.sum("recharge_cnt_total").alias("_try_n"),
     )
     compact = (
@@ -197,8 +196,8 @@ def range_profile(profile: DataFrame, s: Settings, dates: list[dt.date]) -> Data
 
 def _wsum(measure: str, window: Column, money: bool) -> Column:
     if money:
-        x = F.when(window, F.col(measure).cast(MONEY_SUM_TYPE)).otherwise(F.lit(0).cast(MONEY_SUM_TYPE))
-        return F.sum(x).cast("double")
+        x = F.when(window, to_micros(F.col(measure))).otherwise(F.lit(0).cast("bigint"))
+        return from_micros(F.sum(x))
     return F.sum(F.when(window, F.col(measure)).otherwise(F.lit(0))).cast("bigint")
 
 

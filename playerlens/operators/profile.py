@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.functions.clean import MONEY_SUM_TYPE
+from playerlens.functions.clean import from_micros, to_micros
 from playerlens.sources.specs import (
     RECHARGE_PENDING,
     RECHARGE_SUCCESS,
@@ -53,7 +53,7 @@ def _money(amount: Column, cond: Column | None = None) -> Column:
     x = F.coalesce(amount, F.lit(0.0))
     if cond is not None:
         x = F.when(cond, x).otherwise(F.lit(0.0))
-    return x.cast(MONEY_SUM_TYPE)
+    return to_micros(x)
 
 
 def recharge_contrib(fact_recharge: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _rollup(contrib: DataFrame) -> DataFrame:
     aggs = []
     for n in names:
         s = F.sum(n)
-        aggs.append((s.cast("double") if n in MONEY_MEASURES else s).alias(n))
+        aggs.append((from_micros(s) if n in MONEY_MEASURES else s).alias(n))
     return contrib.groupBy(*KEY).agg(*aggs)
 
 
@@ -162,7 +162,7 @@ def user_profile_daily(
             if name in p.columns:
                 cols.append(F.col(name))
             else:
-                zero = F.lit(0).cast(MONEY_SUM_TYPE) if kind == "money" else F.lit(0).cast("bigint")
+                zero = F.lit(0).cast("bigint")
                 cols.append(zero.alias(name))
         padded.append(p.select(*cols))
     union = padded[0]
@@ -173,7 +173,7 @@ def user_profile_daily(
     for name, kind in MEASURES:
         total = F.sum(name)
         if kind == "money":
-            aggs.append(F.when(dated, total.cast("double")).otherwise(F.lit(0.0)).alias(name))
+            aggs.append(F.when(dated, from_micros(total)).otherwise(F.lit(0.0)).alias(name))
         else:
             aggs.append(F.when(dated, total).otherwise(F.lit(0).cast("bigint")).alias(name))
     return union.groupBy(*KEY).agg(*aggs)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlens.functions.clean import MONEY_SUM_TYPE, not_blank
+from playerlens.functions.clean import MONEY_SCALE, MONEY_SUM_TYPE, not_blank, to_micros
 from playerlens.operators.labels import STATES
 
 GATE_COLUMNS = ("check", "severity", "observed", "passed")
@@ -83,18 +83,19 @@ def gate_bonus_reconciliation(fact_bonus: DataFrame, profile: DataFrame, as_of:
     """Block when day D's bonus count or amount differs between bonus facts and the profile."""
     facts = fact_bonus.where(F.col("biz_date") == F.lit(as_of)).agg(
         F.count(F.lit(1)).alias("fact_cnt"),
-        F.sum(F.coalesce("bonus_amt_raw", F.lit(0.0)).cast(MONEY_SUM_TYPE)).alias("fact_amt"),
+        F.sum(to_micros(F.coalesce("bonus_amt_raw", F.lit(0.0)))).alias("fact_amt"),
     )
     prof = profile.where(F.col("biz_date") == F.lit(as_of)).agg(
         F.coalesce(F.sum("bonus_cnt"), F.lit(0)).alias("prof_cnt"),
-        F.sum(F.coalesce("bonus_amt", F.lit(0.0)).cast(MONEY_SUM_TYPE)).alias("prof_amt"),
+        F.sum(to_micros(F.coalesce("bonus_amt", F.lit(0.0)))).alias("prof_amt"),
     )
     both = facts.withColumn("_one", F.lit(1)).join(prof.withColumn("_one", F.lit(1)), "_one")
     cnt = F.col("fact_cnt") - F.col("prof_cnt")
-    amt = F.abs(F.coalesce("fact_amt", F.lit(0)) - F.coalesce("prof_amt", F.lit(0)))
+    micros = F.abs(F.coalesce("fact_amt", F.lit(0)) - F.coalesce("prof_amt", F.lit(0)))
+    amount = micros.cast(MONEY_SUM_TYPE) / F.lit(MONEY_SCALE)
     return _rows(both, [
         ("bonus_count", BLOCK, cnt, cnt == 0),
-        ("bonus_amount", BLOCK, _plain_decimal(amt), amt <= F.lit(1e-6)),
+        ("bonus_amount", BLOCK, _plain_decimal(amount), micros <= F.lit(1)),
     ])
 
 

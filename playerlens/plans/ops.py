@@ -134,11 +134,10 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, start=None, end=None,
         done = storage.slice_values(spark, table, "as_of_date")
         if done:
             todo = [d for d in wanted if d > max(done)]
+    rows = range_history(spark, data_dir, todo or [last], loaded_at)
     if todo:
-        storage.replace_date_slices(range_history(spark, data_dir, todo, loaded_at), table, "as_of_date", todo)
-    schema = range_overview(spark, data_dir, [last]).schema
-    full = T.StructType([*schema.fields, T.StructField("loaded_at", T.TimestampType(), True)])
-    return storage.read_slices(spark, table, "as_of_date", full, HISTORY_COLUMNS, wanted)
+        storage.replace_date_slices(rows, table, "as_of_date", todo)
+    return storage.read_slices(spark, table, "as_of_date", rows.schema, HISTORY_COLUMNS, wanted)
 
 
 def backtest_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
