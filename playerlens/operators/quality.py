@@ -36,20 +36,28 @@ def _rows(agg: DataFrame, rows: list[tuple[str, str, Column, Column]]) -> DataFr
     return agg.select(F.inline(F.array(*structs)))
 
 
-def overview_gates(overview: DataFrame, as_of: dt.date) -> DataFrame:
-    """Non-empty, not-null and date-range gates over the overview, from one aggregate."""
+def overview_gates(overview: DataFrame, as_of: dt.date, with_domain: bool = False) -> DataFrame:
+    """Non-empty, not-null and date-range gates over the overview, from one aggregate.
+
+    With ``with_domain`` the state-domain check is added to the same aggregate
+    (the overview holds the label table's rows), so the labels are evaluated once.
+    """
     agg = overview.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("user_id").isNull() | F.col("state_4").isNull() | F.col("as_of_date").isNull())
         .alias("n_null"),
         F.max("as_of_date").alias("max_date"),
+        F.count_if(F.col("state_4").isNotNull() & ~F.col("state_4").isin(*STATES)).alias("bad"),
     )
-    return _rows(agg, [
+    rows = [
         ("overview_non_empty", BLOCK, F.col("n"), F.col("n") > 0),
         ("overview_not_null", BLOCK, F.col("n_null"), F.col("n_null") == 0),
         ("overview_date_range", BLOCK, F.date_format("max_date", "yyyy-MM-dd"),
          F.coalesce(F.col("max_date") <= F.lit(as_of), F.lit(False))),
-    ])
+    ]
+    if with_domain:
+        rows.append(("label_domain", BLOCK, F.col("bad"), F.col("bad") == 0))
+    return _rows(agg, rows)
 
 
 def gate_non_empty(overview: DataFrame, as_of: dt.date) -> DataFrame:
@@ -143,7 +151,7 @@ def quality_gates(
     check_drift: bool = True,
 ) -> DataFrame:
     """All gates for D with one ``blocked`` verdict: any failed blocking gate blocks."""
-    parts = [overview_gates(overview, as_of), gate_label_domain(engine)]
+    parts = [overview_gates(overview, as_of, with_domain=True)]
     if "bonus" in sources:
         parts.append(gate_bonus_reconciliation(fact_bonus, profile, as_of))
     if "user" in sources and check_login:
