@@ -19,7 +19,7 @@ LAYERS = (
     "trailing_window_sums", "user_window_metrics", "user_cumulative", "label_inputs",
     "user_state_engine", "user_overview", "standardize_codes", "id_audit", "order_status_history",
     "user_full_backfill", "state_by_channel", "user_lookup", "gate_label_domain", "gate_bonus_reconciliation",
-    "gate_status_drift", "daily_active_players_approx", "window_rows",
+    "gate_status_drift", "daily_active_players_approx", "window_rows", "run_summary",
 )
 
 # Queries answered by a projection of a layer.
