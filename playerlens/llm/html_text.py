@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.llm.url_filter import url_host
-from playerlens.session import new_run_dir
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -200,9 +199,8 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
                  min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
     """``id_cols`` and ``main_text`` of every page: the article's blocks joined by blank lines.
 
-    Every page is parsed once, into a table in the shared work folder that
-    serves both the count of subtrees and the result. A null or empty page
-    gives an empty text. Pages with a null URL or one without a host count as
+    Every page is parsed twice, once to count subtrees and once for its text, so
+    that no page is stored in between. A null or empty page gives an empty text. Pages with a null URL or one without a host count as
     one site. Repeated rows stay repeated. Other columns are not looked at.
     """
 
@@ -210,9 +208,7 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
     def parse(htmls: pa.Array) -> pa.Array:
         return pa.array([page_parts(item.as_py()) for item in htmls], type=_PARTS)
 
-    spark, table = pages.sparkSession, new_run_dir(pages.sparkSession, "pages")
-    pages.select(F.struct(*id_cols).alias("own"), url_host(url_col).alias("host"), parse(html_col).alias("p")).select("own", "host", "p.*").write.parquet(table)
-    parts = spark.read.parquet(table)
+    parts = pages.select(F.struct(*id_cols).alias("own"), url_host(url_col).alias("host"), parse(html_col).alias("p")).select("own", "host", "p.*")
     templates = site_templates(parts, min_pages, min_share).withColumnRenamed("host", "site")
     joined = parts.select("own", "host", "blocks").join(templates, F.col("host") == F.col("site"), "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
