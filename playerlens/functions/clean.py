@@ -19,9 +19,8 @@ DATETIME_TEXT = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0
 SLASH_DATE_TEXT = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 DASH_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
-# Money is summed exactly, as whole micro-units (six decimals) in bigint: the sum
-# does not depend on row order or partitioning, and long additions stay inside
-# generated code (a wide decimal buffer would not).
+# Money is summed exactly, as whole micro-units (six decimals): the sum does not
+# depend on row order or partitioning.
 MONEY_SCALE = 1_000_000
 # Decimal type used to print exact money values.
 MONEY_SUM_TYPE = "decimal(38,6)"
@@ -80,8 +79,8 @@ def parse_date(c: Column | str) -> Column:
 
 
 def to_micros(c: Column | str) -> Column:
-    """A money value as whole micro-units (rounded half up at the sixth decimal)."""
-    return F.round(_col(c) * F.lit(float(MONEY_SCALE))).cast("bigint")
+    """A money value as whole micro-units (rounded half up at the sixth decimal), wide enough for any total."""
+    return F.round(_col(c) * F.lit(float(MONEY_SCALE))).cast("decimal(38,0)")
 
 
 def from_micros(c: Column | str) -> Column:
@@ -89,9 +88,9 @@ def from_micros(c: Column | str) -> Column:
     return _col(c).cast("double") / F.lit(float(MONEY_SCALE))
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of a double money column, NULL as 0, returned as double."""
-    return from_micros(F.sum(to_micros(F.coalesce(_col(c), F.lit(0.0)))))
+def wall_clock(when: dt.datetime) -> Column:
+    """A run time as a literal without a zone, the same whatever time zone the calling process runs in."""
+    return F.lit(when.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_gap(day: Column | str, as_of: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlens.functions.clean import clean_id, not_blank
+from playerlens.functions.clean import clean_id, not_blank, wall_clock
 
 CONTACT_COLUMNS = ("user_id", "mobile_number", "nick_name", "source", "first_seen_at", "updated_at")
 # Markers that make a file's first row a header (compared lower-cased).
@@ -137,7 +137,7 @@ def upsert_contacts(stored: DataFrame, batch: DataFrame, run_time: dt.datetime)
     nickname when the batch's is empty and their ``first_seen_at``; new players
     are inserted with both times = run time and an empty nickname as NULL.
     """
-    now = F.lit(run_time).cast("timestamp_ntz")
+    now = wall_clock(run_time)
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in CONTACT_COLUMNS])
     b = batch.select(F.col("user_id").alias("b_user_id"), F.col("mobile_number").alias("b_mobile"),
                      F.col("nick_name").alias("b_nick"), F.col("source").alias("b_source"), F.lit(True).alias("_in_batch"))
@@ -160,7 +160,7 @@ def upsert_contacts(stored: DataFrame, batch: DataFrame, run_time: dt.datetime)
 
 def merge_contact_tables(current: DataFrame, older: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Merge an older contact table into the current one (older rows act as the batch)."""
-    now = F.lit(run_time).cast("timestamp_ntz")
+    now = wall_clock(run_time)
     olds = older.where(F.col("user_id").isNotNull() & (F.trim("user_id") != ""))
     one = olds.groupBy("user_id").agg(F.max(F.struct(*[c for c in CONTACT_COLUMNS if c != "user_id"])).alias("_o"))
     o = one.select(F.col("user_id").alias("o_user_id"), *[F.col(f"_o.{c}").alias(f"o_{c}") for c in CONTACT_COLUMNS[1:]],

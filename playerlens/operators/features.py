@@ -96,12 +96,6 @@ class Settings:
         return cls(**{n: (int(f) if k == "int" else float(f)) for n, _, f, k in SETTINGS})
 
 
-def settings_frame(spark: SparkSession, s: Settings) -> DataFrame:
-    """The settings as a one-row DataFrame with the resolved schema."""
-    fields = [T.StructField(n, T.IntegerType() if k == "int" else T.DoubleType()) for n, _, _, k in SETTINGS]
-    return spark.createDataFrame([tuple(getattr(s, n) for n, *_ in SETTINGS)], T.StructType(fields))
-
-
 def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerlens.functions.clean import wall_clock
 
 IDENTITY = (
     "as_of_date", "user_id", "user_name", "phone", "channel_raw", "vip_level",
@@ -48,4 +49,4 @@ def snapshot_rows(overview: DataFrame, as_of: dt.date, loaded_at: dt.datetime) -
     """The overview rows that enter the history for D: registration known and dated <= D."""
     return overview.where(
         F.col("register_time").isNotNull() & (F.to_date("register_time") <= F.lit(as_of))
-    ).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    ).withColumn("loaded_at", wall_clock(loaded_at).cast("timestamp"))

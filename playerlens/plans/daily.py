@@ -168,7 +168,7 @@ def daily_batch_run(spark: SparkSession, landing_dir: str, data_dir: str, load_d
     added = ig.appended_ledger(spark, raw_dir)
     if added is not None:
         ledger = ledger.unionByName(added.select("dt", "source", "hash"))
-    ig.ingest_new_files(spark, landing_dir, files, manifest, ledger, when, raw_dir, batch_id=day.strftime("%Y%m%d"))
+    ig.ingest_new_files(spark, landing_dir, files, manifest, ledger, when, raw_dir)
 
     raw = stored_plus_loaded(spark, data_dir, raw_dir)
     contacts_dir = os.path.join(root, "contacts")

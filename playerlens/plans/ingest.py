@@ -36,8 +36,11 @@ def inject_bet_date(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every classified file under a load date's folder. Raises an error if there is none."""
     classified = ld.classify_files(ld.landing_files(spark, landing_dir)).where(
         ld.path_date(F.col("path")).isNotNull())
+    if classified.isEmpty():
+        raise ValueError(f"no export file was recognised under {landing_dir}")
     return ld.file_manifest(spark, landing_dir, classified)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playerlens.functions.clean import wall_clock
 from playerlens.operators import analytics as an
 from playerlens.operators import facts as fx
 from playerlens.operators import overview as ov
@@ -112,7 +113,7 @@ def range_history(spark: SparkSession, data_dir: str, dates: list[dt.date], load
     """History rows for many dates: each date's overview, players registered by that date."""
     overview = range_overview(spark, data_dir, dates)
     kept = overview.where(F.col("register_time").isNotNull() & (F.to_date("register_time") <= F.col("as_of_date")))
-    stamp = F.lit(loaded_at).cast("timestamp") if loaded_at else (
+    stamp = wall_clock(loaded_at).cast("timestamp") if loaded_at else (
         F.to_timestamp(F.date_add("as_of_date", 1)))
     return kept.withColumn("loaded_at", stamp).select(*HISTORY_COLUMNS)
 

@@ -18,12 +18,13 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "playerlens") -> SparkSession:
-    """A session with the settings above; on a cluster pass the cluster's master."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "playerlens") -> SparkSession:
+    """A session with the settings above; on a cluster pass the cluster's master. The shuffle width is Spark's own unless given."""
     builder = SparkSession.builder.master(master).appName(app)
     for k, v in SESSION_CONF.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

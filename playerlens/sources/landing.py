@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerlens.sources.specs import BET, BY_NAME, SOURCES, SourceSpec
+from playerlens.functions.clean import wall_clock
+from playerlens.sources.specs import BET, SOURCES
 
-HEADER_PREFIX_BYTES = 8192
 MAX_HEADER_CELLS = max(s.width for s in SOURCES)
 FILE_KEY = "file_key"
 
@@ -59,8 +59,8 @@ def absolute_path(spark: SparkSession, landing_dir: str, rel: str) -> str:
 
 def header_line(content: Column) -> Column:
     """The first line of a file's bytes, BOM removed."""
-    head = F.substring(content, 1, HEADER_PREFIX_BYTES).cast("string")
-    return F.split(F.regexp_replace(head, "^\\x{FEFF}", ""), "\r?\n", 2)[0]
+    first = F.substring_index(content.cast("string"), "\n", 1)
+    return F.regexp_replace(first, "^\\x{FEFF}|\\r$", "")
 
 
 def with_header(files: DataFrame, name: str = "_h") -> DataFrame:
@@ -72,7 +72,7 @@ def with_header(files: DataFrame, name: str = "_h") -> DataFrame:
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_HEADER_CELLS))
     parsed = files.withColumn(
         "_hs", F.from_csv(header_line(F.col("content")), F.lit(schema), {"mode": "PERMISSIVE", "escape": '"'}))
-    cells = F.array(*[F.trim(F.col("_hs")[f"c{i}"]) for i in range(MAX_HEADER_CELLS)])
+    cells = F.array(*[F.regexp_replace(F.col("_hs")[f"c{i}"], r"(?U)^\s+|\s+$", "") for i in range(MAX_HEADER_CELLS)])
     return parsed.withColumn(name, cells).drop("_hs")
 
 
@@ -130,9 +130,12 @@ def _csv_reader(spark: SparkSession, width: int, header: bool = True):
 
 
 def _numbered(rows: DataFrame, width: int) -> DataFrame:
-    """Rows in file order numbered from 1 per file; all-blank records dropped."""
+    """Rows in file order numbered from 1 per file. A blank line is no record; a record of empty cells is."""
     cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    blank = F.forall(cells, lambda c: c.isNull() | (F.trim(c) == ""))
+    # The reader skips empty lines; a line of blanks alone arrives as one cell of blanks.
+    blank = F.col("c0").isNotNull() & (F.trim("c0") == "")
+    if width > 1:
+        blank = blank & F.forall(F.slice(cells, 2, width - 1), lambda c: c.isNull())
     ordered = rows.select(
         F.col("_metadata.file_path").alias(FILE_KEY), cells.alias("cells"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -230,7 +233,7 @@ def write_manifest_json(manifest: DataFrame, manifest_dir: str, generated_at: dt
     spark = manifest.sparkSession
     docs = manifest.groupBy("dt").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in MANIFEST_COLUMNS]))).alias("items")
-    ).withColumn("generated_at", F.lit(generated_at).cast("timestamp_ntz"))
+    ).withColumn("generated_at", wall_clock(generated_at))
     for row in docs.select("dt").collect():
         day = row["dt"]
         one = docs.where(F.col("dt") == F.lit(day)).select(
@@ -263,7 +266,3 @@ def read_manifest_json(spark: SparkSession, manifest_dir: str, days: list[dt.dat
         return spark.createDataFrame([], item)
     docs = spark.read.schema(doc).option("multiLine", True).json(paths)
     return docs.select(F.inline("items")).select(*MANIFEST_COLUMNS)
-
-
-def spec_of(name: str) -> SourceSpec:
-    return BY_NAME[name]

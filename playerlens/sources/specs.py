@@ -100,11 +100,4 @@ RECHARGE_FAILED = "充值失败"
 WITHDRAW_PAID = "三方付款成功"
 WITHDRAW_FAILED = "三方付款失败"
 WITHDRAW_REJECTED = "审核拒绝"
-# English display codes for the original status texts.
-STATUS_CODES = {
-    "充值成功": "success", "支付中": "pending", "充值失败": "failed",
-    "三方付款成功": "paid", "三方付款失败": "failed", "审核拒绝": "rejected",
-    "正常": "normal", "冻结": "frozen", "停用": "disabled",
-}
-
 RAW_TABLES = tuple(s.table for s in SOURCES)

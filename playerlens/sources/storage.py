@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from playerlens.session import new_run_dir
 
@@ -113,8 +113,8 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     path = os.path.join(table, f"v={new_stamp()}")
     if partition_by:
         # Cluster rows by the partition value first: each task then writes a few
-        # partition folders instead of every task writing a file into every folder.
-        df = df.repartition(*partition_by)
+        # partition folders. Spark splits a large value over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -171,7 +171,7 @@ def replace_date_slices(df: DataFrame, table: str, col: str, values: list[dt.dat
     spark = df.sparkSession
     stamp = new_stamp()
     body = df.where(F.col(col).isin(*values)).withColumn("v", F.lit(stamp))
-    body.repartition(col).write.mode("append").partitionBy(col, "v").parquet(table)
+    body.hint("rebalance", col).write.mode("append").partitionBy(col, "v").parquet(table)
     for value in values:
         write_text(spark, os.path.join(_slice_dir(table, col, value), f"v={stamp}", "_SUCCESS"), "")
 
@@ -214,13 +214,21 @@ def read_slices(
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_partitions(df: DataFrame, table: str, col: str) -> str:
-    """Write the full content of the partitions present in ``df`` as a new version.
+#: Marks the row that says "this partition was rewritten", which an emptied partition needs to exist at all.
+REWRITTEN = "_rewritten"
+
+
+def write_partitions(df: DataFrame, table: str, col: str, rewritten: DataFrame | None = None) -> str:
+    """Write the full content of some partitions as a new version.
 
     Readers take each partition from the newest version that holds it, so a
-    job that changed a few dates writes only those dates.
+    job that changed a few dates writes only those dates. ``rewritten`` lists the
+    values of ``col`` that this version replaces, also those left without rows.
     """
-    return write_version(df, table, [col])
+    rows = df.withColumn(REWRITTEN, F.lit(None).cast("boolean"))
+    if rewritten is not None:
+        rows = rows.unionByName(rewritten.select(col, F.lit(True).alias(REWRITTEN)).distinct(), allowMissingColumns=True)
+    return write_version(rows, table, [col])
 
 
 def _partition_paths(spark: SparkSession, table: str, col: str) -> dict[str, list[str]]:
@@ -243,8 +251,10 @@ def _partition_paths(spark: SparkSession, table: str, col: str) -> dict[str, lis
 def read_partitions(spark: SparkSession, table: str, col: str, schema, columns: list[str]) -> DataFrame:
     """The current content of a partition-versioned table."""
     frames = []
+    stored = StructType([*schema.fields, StructField(REWRITTEN, BooleanType())])
     for vpath, paths in _partition_paths(spark, table, col).items():
-        frames.append(spark.read.schema(schema).option("basePath", vpath).parquet(*sorted(paths)).select(*columns))
+        rows = spark.read.schema(stored).option("basePath", vpath).parquet(*sorted(paths))
+        frames.append(rows.where(F.col(REWRITTEN).isNull()).select(*columns))
     if not frames:
         return spark.createDataFrame([], schema).select(*columns)
     out = frames[0]
@@ -278,11 +288,17 @@ def append_batch(df: DataFrame, table: str, batch_id: str, partition_by: list[st
     return True
 
 
-def batch_paths(spark: SparkSession, table: str) -> list[str]:
-    """The first committed attempt of every batch of an append-once table."""
+def committed_batches(spark: SparkSession, table: str) -> set[str]:
+    """IDs of the committed batches of an append-once table."""
+    names = (b.removeprefix("batch=") for b in _list_dirs(spark, table) if b.startswith("batch="))
+    return {b for b in names if batch_committed(spark, table, b)}
+
+
+def batch_paths(spark: SparkSession, table: str, only: set[str] | None = None) -> list[str]:
+    """The first committed attempt of every batch (or of those in ``only``) of an append-once table."""
     out = []
     for b in sorted(_list_dirs(spark, table)):
-        if not b.startswith("batch="):
+        if not b.startswith("batch=") or only is not None and b.removeprefix("batch=") not in only:
             continue
         base = os.path.join(table, b)
         for a in sorted(d for d in _list_dirs(spark, base) if d.startswith("a=")):
@@ -292,9 +308,9 @@ def batch_paths(spark: SparkSession, table: str) -> list[str]:
     return out
 
 
-def read_batches(spark: SparkSession, table: str, schema, columns: list[str]) -> DataFrame | None:
-    """All committed batches of an append-once table in one scan, or None when there are none."""
-    paths = batch_paths(spark, table)
+def read_batches(spark: SparkSession, table: str, schema, columns: list[str], only: set[str] | None = None) -> DataFrame | None:
+    """All committed batches (or those in ``only``) of an append-once table in one scan, or None when there are none."""
+    paths = batch_paths(spark, table, only)
     if not paths:
         return None
     full = type(schema)([*schema.fields, type(schema.fields[0])("batch", StringType(), True),

@@ -13,27 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from playerlens.sources.specs import BONUS, BET, RECHARGE, USER, WITHDRAW
 
 
-# A scan larger than this that yields fewer splits than the cluster has cores is spread out.
-BALANCE_MIN_BYTES = 4 * 1024 * 1024
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of a table folder."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread a large scan that arrives in too few splits over all cores.
+    """Spread a scan that arrives in too few splits over all cores.
 
     A table stored as a few big row groups gives a scan with a few tasks, and
     every row-wise parse above it runs on those tasks only. Such a scan is
     redistributed round-robin once; a scan of many files (the usual case at
-    scale) or a small table is returned as it is.
+    scale) is returned as it is.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size >= BALANCE_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

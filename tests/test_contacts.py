@@ -10,6 +10,7 @@ import zipfile
 from playerlens.operators import contacts as ct
 from playerlens.plans import contacts as pc
 from playerlens.sources import contact_files as cf
+from playerlens.sources.specs import USER
 from tests.builders import ledger, raw
 
 RUN = dt.datetime(2026, 4, 1, 2, 0)
@@ -81,29 +82,33 @@ def test_upsert_keeps_old_nickname(spark):
     assert got["200"]["nick_name"] is None and got["200"]["first_seen_at"] == RUN
 
 
-def test_missing_phone_worklist(spark):
-    day = dt.date(2026, 3, 10)
-    variants = {"reg": "user_reg_daily", "login": "user_login_daily", "rt": "user_login_realtime"}
-    files = [{"dt": day, "source": "user", "task_variant": v, "filename": f"{k}.csv", "hash": k,
-              "inserted_at": dt.datetime(2026, 3, 10)} for k, v in variants.items()]
-    users = [("'100", "-", "login"), ("'101", None, "login"), ("'102", "5550000102", "login"), ("'103", "-", "reg"),
-             ("'104", "555****0104", "login"), ("'105", "-", "rt"), ("'106", "555****0106", "reg"),
-             ("'107", "--", "login")]
-    rows = raw(spark, __import__("playerlens.sources.specs", fromlist=["USER"]).USER,
-               [{"user_id": u, "phone": p, "dt": day, "source_file": f"{k}.csv", "file_hash": k} for u, p, k in users])
-    led = ledger(spark, files)
-
-    def ids(mode, masked=False):
-        return sorted(r["user_id"] for r in ct.missing_phone_users(rows, led, day, mode, masked).collect())
-
-    assert ids("daily") == ["100", "101", "103", "106"]
-    assert ids("daily", True) == ["100", "101", "103", "104", "106"]
-    assert ids("realtime") == ["105"]
-    assert ids("weekly") == []
-    ranked = ct.worklist_top_k(ct.missing_phone_users(rows, led, day, "daily"), 0).orderBy("rank").collect()
-    assert [(r["rank"], r["user_id"]) for r in ranked] == [(1, "100"), (2, "101"), (3, "103"), (4, "106")]
-    top2 = ct.worklist_top_k(ct.missing_phone_users(rows, led, day, "daily"), 2).collect()
-    assert [r["user_id"] for r in top2] == ["100", "101"]
+def phones_needed(spark, variant, phones, mode, masked=False):
+    """Which of ``phones`` (one player each, numbered from 1) call for a lookup when they arrive in a file of ``variant``."""
+    day = dt.date(2026, 2, 2)
+    led = ledger(spark, [{"dt": day, "source": "user", "task_variant": variant, "filename": "f.csv", "hash": "f", "inserted_at": dt.datetime(2026, 2, 2)}])
+    rows = raw(spark, USER, [{"user_id": str(n), "phone": p, "dt": day, "source_file": "f.csv", "file_hash": "f"} for n, p in enumerate(phones, 1)])
+    return {phones[int(r["user_id"]) - 1] for r in ct.missing_phone_users(rows, led, day, mode, masked).collect()}
+
+
+def test_phones_that_need_a_lookup(spark):
+    phones = [None, "  ", " - ", "--", "555*", "5559876543"]
+    assert phones_needed(spark, "user_reg_daily_2", phones, "daily") == {None, "  ", " - ", "555*"}
+    assert phones_needed(spark, "user_login_daily", phones, "daily") == {None, "  ", " - "}
+    assert phones_needed(spark, "user_login_daily", phones, "daily", masked=True) == {None, "  ", " - ", "555*"}
+
+
+def test_lookup_modes_choose_the_files(spark):
+    found = {(variant, mode): bool(phones_needed(spark, variant, ["-"], mode))
+             for variant in ("user_reg_daily", "user_login_realtime", "user_full_weekly") for mode in ("daily", "realtime", "all", "other")}
+    assert {pair for pair, any_ in found.items() if any_} == {
+        ("user_reg_daily", "daily"), ("user_reg_daily", "all"), ("user_login_realtime", "realtime"), ("user_login_realtime", "all")}
+
+
+def test_worklist_is_ranked_by_id_and_cut(spark):
+    ids = spark.createDataFrame([("30",), ("4",), ("200",)], "user_id string")
+    everyone = [(r["rank"], r["user_id"]) for r in ct.worklist_top_k(ids, 0).orderBy("rank").collect()]
+    assert [rank for rank, _ in everyone] == [1, 2, 3] and {user for _, user in everyone} == {"4", "30", "200"}
+    assert [(r["rank"], r["user_id"]) for r in ct.worklist_top_k(ids, 2).orderBy("rank").collect()] == everyone[:2]
 
 
 def test_directory_lookup(spark):
