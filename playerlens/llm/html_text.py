@@ -14,7 +14,7 @@ from html import unescape
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.llm.url_filter import url_host
@@ -190,8 +190,8 @@ def site_templates(parts: DataFrame, min_pages: int = 10, min_share: float = 0.0
     # 0 stands for the page itself and counts the host's pages.
     seen = parts.select("host", "content", F.explode(F.concat(F.array(F.lit(0).cast("bigint")), "subtrees")).alias("subtree")).distinct()
     counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = counts.where("subtree = 0").select(F.col("host").alias("site"), F.col("n").alias("pages"))
-    recurring = counts.where("subtree != 0").join(totals, F.col("host") == F.col("site")).where(F.col("n") >= F.col("pages") * min_share)
+    pages = F.max(F.when(F.col("subtree") == 0, F.col("n"))).over(Window.partitionBy("host"))
+    recurring = counts.withColumn("pages", pages).where("subtree != 0").where(F.col("n") >= F.col("pages") * min_share)
     return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
 
 
