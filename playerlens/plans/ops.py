@@ -152,6 +152,12 @@ def state_transitions(spark: SparkSession, data_dir: str, d1=None, d2=None) -> D
     return an.state_transitions(range_history(spark, data_dir, [first, second], None), first, second)
 
 
+def state_flow(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Transition matrix of engagement states between each two consecutive history dates of a range."""
+    dates = date_range(as_date(start, dt.date(2026, 3, 1)), as_date(end, DEFAULT_AS_OF))
+    return an.state_flow(range_history(spark, data_dir, dates, None))
+
+
 def state_distribution(spark: SparkSession, data_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
     wanted = dates or date_range(dt.date(2026, 3, 1), DEFAULT_AS_OF)
     return an.state_distribution(range_history(spark, data_dir, wanted, None))
