@@ -1,13 +1,14 @@
 """Facts: the current version of every record.
 
-``latest_by_key`` keeps, per key, the row with the greatest ordering tuple:
-the ordering keys descending with NULLs last, then every column of the row
-descending, so rows tied on the ordering keys still have one deterministic
-winner. It is a ``row_number() == 1`` filter, which Spark plans with a
+``latest_by_key`` keeps, per key, the row with the greatest ordering tuple,
+descending with NULLs last. Each fact orders its versions by time and file and
+then by what reports count and sum, so tied versions give the same figures on
+every run while a report reads, shuffles and sorts only the columns it uses.
+It is a ``row_number() == 1`` filter, which Spark plans with a
 partial ``WindowGroupLimit`` before the shuffle: every map task keeps one row
 per key, so a key holding a large share of all rows (a hot player with many
 snapshots) is reduced in every map task instead of landing whole in one
-reducer, and unused columns are pruned through the window. When further
+reducer. When further
 per-key aggregates are needed in the same pass (the greatest login over all
 of a player's versions), the same winner is taken as ``max`` of a struct of
 the ordering keys and the row, a partial aggregate with the same map-side
@@ -33,12 +34,12 @@ def latest_by_key(
     """One row per ``keys``: the row with the greatest ``order`` tuple (NULLs lowest).
 
     ``extra_aggs`` maps column names to further aggregates over the same groups;
-    each replaces (or adds) that column of the winning row.
+    each replaces (or adds) that column of the winning row, and rows tied on
+    ``order`` are then ordered by all of their columns.
     """
     columns = df.columns
     if not extra_aggs:
-        ranking = [o.desc_nulls_last() for o in order] + [F.col(c).desc_nulls_last() for c in columns]
-        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order]))
         return df.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
@@ -80,27 +81,34 @@ def recharge_order() -> list[Column]:
     return [F.coalesce("pay_time", "created_time"), F.col("ingested_at"), F.col("file_hash")]
 
 
+def recharge_versions() -> list[Column]:
+    return [*recharge_order(), *map(F.col, ("user_id", "status_raw", "pay_amt_raw", "biz_date"))]
+
+
+def withdraw_versions() -> list[Column]:
+    """Newest of finish, submit, apply time; then load time, file and figures."""
+    return [F.coalesce("finish_time", "submit_time", "apply_time"),
+            *map(F.col, ("ingested_at", "file_hash", "user_id", "status_raw", "withdraw_amt_raw", "biz_date"))]
+
+
+def bet_versions() -> list[Column]:
+    """Latest load time, then file and figures."""
+    return [F.col(c) for c in ("ingested_at", "file_hash", "bet_amt_raw", "payout_amt_raw", "profit_amt_raw")]
+
+
 def fact_recharge(stg_recharge: DataFrame) -> DataFrame:
     """Current deposit order: newest ``coalesce(pay_time, created_time)``, then load time."""
-    return latest_by_key(stg_recharge.where(not_blank("order_id")), ["order_id"], recharge_order())
+    return latest_by_key(stg_recharge.where(not_blank("order_id")), ["order_id"], recharge_versions())
 
 
 def fact_bet(stg_bet: DataFrame) -> DataFrame:
     """Current bet per (player, bet date, bet ID): the latest loaded version."""
-    return latest_by_key(
-        stg_bet.where(not_blank("bet_id")),
-        ["user_id", "biz_date", "bet_id"],
-        [F.col("ingested_at"), F.col("file_hash")],
-    )
+    return latest_by_key(stg_bet.where(not_blank("bet_id")), ["user_id", "biz_date", "bet_id"], bet_versions())
 
 
 def fact_withdraw(stg_withdraw: DataFrame) -> DataFrame:
     """Current withdrawal: newest of finish, submit, apply time; then load time."""
-    return latest_by_key(
-        stg_withdraw.where(not_blank("withdraw_id")),
-        ["withdraw_id"],
-        [F.coalesce("finish_time", "submit_time", "apply_time"), F.col("ingested_at"), F.col("file_hash")],
-    )
+    return latest_by_key(stg_withdraw.where(not_blank("withdraw_id")), ["withdraw_id"], withdraw_versions())
 
 
 def fact_bonus(stg_bonus: DataFrame) -> DataFrame:

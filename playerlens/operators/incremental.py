@@ -39,14 +39,6 @@ def user_order() -> list[Column]:
     return [F.coalesce("last_login_time", "register_time"), F.col("ingested_at"), F.col("file_hash")]
 
 
-def withdraw_order() -> list[Column]:
-    return [F.coalesce("finish_time", "submit_time", "apply_time"), F.col("ingested_at"), F.col("file_hash")]
-
-
-def bet_order() -> list[Column]:
-    return [F.col("ingested_at"), F.col("file_hash")]
-
-
 @dataclass
 class FactSet:
     """Current facts: player winners (with the greatest login), deposits, withdrawals, bets, bonus claims."""
@@ -124,18 +116,18 @@ def fold(old: FactSet, delta: RawExports, all_bonus_raw: DataFrame, ledger: Data
         users = _fold_users(old.users, delta.users)
     if "recharge" in sources:
         sr = st.stage_recharge(delta.deposits).where(not_blank("order_id"))
-        r_win, r_touched = _fold_keyed(old.recharge, sr, ["order_id"], fx.recharge_order())
+        r_win, r_touched = _fold_keyed(old.recharge, sr, ["order_id"], fx.recharge_versions())
         affected += [_pairs(old.recharge.join(r_touched, "order_id", "left_semi")), _pairs(r_win)]
         recharge = _replace(old.recharge, r_win, r_touched, ["order_id"])
     if "withdraw" in sources:
         sw = st.stage_withdraw(delta.withdrawals).where(not_blank("withdraw_id"))
-        w_win, w_touched = _fold_keyed(old.withdraw, sw, ["withdraw_id"], withdraw_order())
+        w_win, w_touched = _fold_keyed(old.withdraw, sw, ["withdraw_id"], fx.withdraw_versions())
         affected += [_pairs(old.withdraw.join(w_touched, "withdraw_id", "left_semi")), _pairs(w_win)]
         withdraw = _replace(old.withdraw, w_win, w_touched, ["withdraw_id"])
     if "bet" in sources:
         sb = st.stage_bet(delta.bets).where(not_blank("bet_id"))
         keys = ["user_id", "biz_date", "bet_id"]
-        b_win, b_touched = _fold_keyed(old.bet, sb, keys, bet_order())
+        b_win, b_touched = _fold_keyed(old.bet, sb, keys, fx.bet_versions())
         affected += [_pairs(b_win)]
         bet = _replace(old.bet, b_win, b_touched, keys)
     if "bonus" in sources:
@@ -158,7 +150,7 @@ def _fold_users(old_users: DataFrame, delta_users: DataFrame) -> DataFrame:
     u_touched = su.select("user_id").distinct()
     u_old = old_users.join(u_touched, "user_id", "left_semi")
     merged = u_old.drop(MAX_LOGIN).unionByName(u_new.drop(MAX_LOGIN))
-    u_win = fx.latest_by_key(merged, ["user_id"], user_order())
+    u_win = fx.latest_by_key(merged, ["user_id"], [*user_order(), *map(F.col, merged.columns)])
     logins = u_old.select("user_id", MAX_LOGIN).unionByName(u_new.select("user_id", MAX_LOGIN)).groupBy("user_id").agg(
         F.max(MAX_LOGIN).alias(MAX_LOGIN))
     return _replace(old_users, u_win.join(logins, "user_id"), u_touched, ["user_id"])

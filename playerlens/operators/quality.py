@@ -15,7 +15,6 @@ from playerlens.functions.clean import MONEY_SCALE, MONEY_SUM_TYPE, not_blank, t
 from playerlens.operators.labels import STATES
 
 GATE_COLUMNS = ("check", "severity", "observed", "passed")
-DRIFT_COLUMNS = ("check", "severity", "n_keys", "n_changed", "passed")
 BLOCK = "block"
 WARN = "warn"
 

@@ -8,11 +8,11 @@ number of distributed joins grows with the logarithm of the longest chain,
 not with the number of players. Players still unresolved after
 log2(players) + 2 rounds sit on, or lead into, a cycle.
 
-Downline sizes are accumulated bottom-up one depth level at a time: each
-level is one small aggregate of the level below, grouped by referrer with
-partial aggregation, so a referrer with a huge downline is never a single
-hot group. Every round cuts lineage with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor recomputes one round, not the walk.
+Downline sizes double their reach in the same way: a player who knows the size
+of the next 2^k levels below adds the sizes of those exactly 2^k levels down.
+Grouping them by that ancestor aggregates partially in every map task, so a
+referrer with a huge downline is never a single hot group. Every round is stored
+in the shared work folder, so a lost executor recomputes one round, not the walk.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerlens.session import stored_step
+
 
 def referral_links(fact_user: DataFrame) -> DataFrame:
     """(user_id, ref): the referrer when it is another known player, else NULL."""
@@ -32,18 +34,14 @@ def referral_links(fact_user: DataFrame) -> DataFrame:
     return linked.select("user_id", ref.alias("ref"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def resolve_roots(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(user_id, ref, depth, root_user_id); NULL depth and root on or into a cycle."""
-    links = _cut(links)
+    links = stored_step(links)
     n = links.count()
     rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(n, 2)))) + 2
-    resolved = _cut(links.where(F.col("ref").isNull()).select(
+    resolved = stored_step(links.where(F.col("ref").isNull()).select(
         "user_id", F.lit(0).cast("bigint").alias("depth"), F.col("user_id").alias("root_user_id")))
-    active = _cut(links.where(F.col("ref").isNotNull()).select(
+    active = stored_step(links.where(F.col("ref").isNotNull()).select(
         "user_id", F.col("ref").alias("jump"), F.lit(1).cast("bigint").alias("dist")))
     for _ in range(rounds):
         if active.isEmpty():
@@ -56,34 +54,22 @@ def resolve_roots(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
         t = active.select(F.col("user_id").alias("_t"), F.col("jump").alias("_tj"), F.col("dist").alias("_td"))
         jumped = pending.join(t, pending["jump"] == t["_t"], "inner").select(
             "user_id", F.col("_tj").alias("jump"), (F.col("dist") + F.col("_td")).alias("dist"))
-        resolved = _cut(resolved.unionByName(newly))
-        active = _cut(jumped)
+        resolved = stored_step(resolved.unionByName(newly))
+        active = stored_step(jumped)
     out = links.join(resolved, "user_id", "left")
     return out.select("user_id", "ref", "depth", "root_user_id")
 
 
 def downline_sizes(resolved: DataFrame) -> DataFrame:
     """(user_id, downline) for resolved players: descendants whose chain passes through them."""
-    tree = _cut(resolved.where(F.col("depth").isNotNull()).select("user_id", "ref", "depth"))
-    max_depth = tree.agg(F.max("depth")).first()[0]
-    if max_depth is None:
-        return tree.select("user_id", F.lit(0).cast("bigint").alias("downline"))
-    levels = []
-    below = None
-    for d in range(int(max_depth), -1, -1):
-        level = tree.where(F.col("depth") == d).select("user_id", "ref")
-        if below is None:
-            sized = level.select("user_id", "ref", F.lit(1).cast("bigint").alias("size"))
-        else:
-            kids = below.groupBy(F.col("ref").alias("_p")).agg(F.sum("size").alias("_kids"))
-            sized = level.join(kids, level["user_id"] == kids["_p"], "left").select(
-                "user_id", "ref", (F.lit(1) + F.coalesce(F.col("_kids"), F.lit(0))).cast("bigint").alias("size"))
-        below = _cut(sized)
-        levels.append(below)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("user_id", (F.col("size") - 1).alias("downline"))
+    sizes = stored_step(resolved.where(F.col("depth").isNotNull()).select(
+        "user_id", F.col("ref").alias("jump"), F.lit(1).cast("bigint").alias("size")))
+    while not sizes.where(F.col("jump").isNotNull()).isEmpty():
+        below = sizes.where(F.col("jump").isNotNull()).groupBy(F.col("jump").alias("_top")).agg(F.sum("size").alias("_more"))
+        above = sizes.select(F.col("user_id").alias("_at"), F.col("jump").alias("_next"))
+        joined = sizes.join(below, sizes["user_id"] == below["_top"], "left").join(above, F.col("jump") == F.col("_at"), "left")
+        sizes = stored_step(joined.select("user_id", F.col("_next").alias("jump"), (F.col("size") + F.coalesce("_more", F.lit(0))).alias("size")))
+    return sizes.select("user_id", (F.col("size") - 1).alias("downline"))
 
 
 def referral_depth(fact_user: DataFrame) -> DataFrame:

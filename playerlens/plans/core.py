@@ -137,7 +137,11 @@ def user_window_metrics(spark: SparkSession, data_dir: str, as_of: dt.date | str
 
 
 def user_cumulative(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    m = load_model(spark, data_dir, as_of)
+    """Deposits per player up to D. The other facts are left out of the profile, so only deposit orders are read."""
+    mart = load_mart(spark, data_dir)
+    others = (fact.where("false") for fact in (mart.fact_withdraw, mart.fact_bet, mart.fact_bonus))
+    profile = pf.user_profile_daily(mart.fact_recharge, *others)
+    m = AsOfModel(mart.fact_user, profile, load_settings(spark, data_dir), as_date(as_of))
     return m.summary.where("has_attempt").select("user_id", "total_recharge_count", "total_recharge_amount")
 
 

@@ -19,14 +19,15 @@ from pyspark.sql import types as T
 
 from playerlens.operators import contacts as ct
 from playerlens.operators import overview as ov
+from playerlens.operators import quality as qa
 from playerlens.plans import contacts as pc
+from playerlens.plans import ingest as pi
 from playerlens.plans import ops
 from playerlens.plans.core import load_settings
 from playerlens.plans.model import DEFAULT_AS_OF, AsOfModel, Mart, as_date
 from playerlens.sources import ingest as ig
-from playerlens.sources import landing as ld
 from playerlens.sources import release, storage
-from playerlens.sources.specs import SOURCES
+from playerlens.sources.specs import SOURCES, USER
 from playerlens.sources.tables import RawExports, read_table
 
 DEFAULT_LOAD_DATE = dt.date(2026, 4, 1)
@@ -47,14 +48,19 @@ def _day(d: dt.date, back: int = 0) -> tuple[dt.datetime, dt.datetime]:
 
 
 def extract_windows(as_of: dt.date, mode: str = "daily", run_time: dt.datetime | None = None,
-                    weekly_extra: bool = False) -> list[tuple]:
+                    weekly_extra: bool = False, registered: tuple[dt.date, dt.date] | None = None) -> list[tuple]:
     """The export windows one batch requests: (variant, source, time field, start, end).
 
     Daily: the day D for registrations, logins, bets and bonuses, and the three
     days up to D for deposits and withdrawals. Replay: one day D each, logins
     skipped. Realtime: the 30 minutes up to ``run_time``. ``weekly_extra`` adds
     the full exports (ten years of registrations, 30 days of orders).
+    ``registered`` asks for the players registered between two dates, and for
+    them alone.
     """
+    if registered is not None:
+        first, last = registered
+        return [("user_reg_backfill", "user", "register_time", _day(first)[0], _day(last)[1])]
     if mode == "realtime":
         end = run_time or dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
         start = end - dt.timedelta(minutes=30)
@@ -119,19 +125,30 @@ def covered_records(mart: Mart, windows: DataFrame) -> DataFrame:
 
 
 def window_rows(spark: SparkSession, data_dir: str, as_of=None, mode: str = "daily",
-                run_time: dt.datetime | None = None) -> DataFrame:
+                run_time: dt.datetime | None = None, weekly_extra: bool = False,
+                registered: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Records each export window of a batch covers, as the export would deliver them."""
     d = as_date(as_of)
-    windows = spark.createDataFrame(extract_windows(d, mode, run_time), WINDOW_SCHEMA)
+    windows = spark.createDataFrame(extract_windows(d, mode, run_time, weekly_extra, registered), WINDOW_SCHEMA)
     mart = Mart(RawExports.load(spark, data_dir))
     return covered_records(mart, windows)
 
 
-def user_full_backfill(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Current records of players registered in [start, end] (unknown registration excluded)."""
+def user_full_backfill(spark: SparkSession, data_dir: str, start=None, end=None, landing_dir: str | None = None,
+                       raw_dir: str | None = None) -> DataFrame:
+    """Current records of players registered in [start, end] (unknown registration excluded).
+
+    With ``landing_dir`` the player exports that arrived there for the range are
+    loaded first, each once, into ``raw_dir``; player facts are then rebuilt over
+    the stored rows and all rows loaded under ``raw_dir``.
+    """
     first = as_date(start, dt.date(2026, 1, 1))
     last = as_date(end, DEFAULT_AS_OF)
-    users = Mart(RawExports.load(spark, data_dir)).fact_user
+    if landing_dir is not None:
+        raw_dir = raw_dir or storage.run_path(spark, "raw")
+        pi.ingest_new_files(spark, landing_dir, data_dir, raw_dir, sources=(USER.name,), variant="user_reg_backfill")
+    raw = RawExports.load(spark, data_dir) if raw_dir is None else stored_plus_loaded(spark, data_dir, raw_dir)
+    users = Mart(raw).fact_user
     return users.where(F.to_date("register_time").between(F.lit(first), F.lit(last)))
 
 
@@ -153,36 +170,40 @@ def stored_plus_loaded(spark: SparkSession, data_dir: str, raw_dir: str) -> RawE
 
 
 def daily_batch_run(spark: SparkSession, landing_dir: str, data_dir: str, load_date=None,
-                    run_time: dt.datetime | None = None, work_dir: str | None = None) -> DataFrame:
-    """Run the daily job for one load date; returns the published overview for D = load date - 1."""
+                    run_time: dt.datetime | None = None, work_dir: str | None = None, mode: str = "daily",
+                    sources: tuple[str, ...] = qa.ALL_SOURCES, publish: bool = True) -> DataFrame:
+    """Run the daily job for one load date; returns the overview for D = load date - 1.
+
+    ``mode`` is ``daily``, ``realtime`` or ``replay``; a replayed day has no login
+    export, so its phones are not looked up and logins are not checked.
+    ``sources`` are the exports to load and check. With ``publish`` the gates run
+    and a new release is made, or an error raised; without it the overview is
+    returned as computed and the live release and history stay as they are.
+    """
+    if mode not in ("daily", "realtime", "replay"):
+        raise ValueError(f"unknown run mode {mode!r}")
     day = as_date(load_date, DEFAULT_LOAD_DATE)
     as_of = day - dt.timedelta(days=1)
     when = run_time or dt.datetime.combine(day, dt.time(1, 0))
     root = work_dir or storage.run_path(spark, "daily")
     raw_dir = os.path.join(root, "raw")
 
-    files = ld.landing_files(spark, landing_dir)
-    todays = ld.classify_files(files).where(ld.path_date(F.col("path")) == F.lit(day))
-    manifest = ld.file_manifest(spark, landing_dir, todays).checkpoint(eager=True)
-    ledger = read_table(spark, data_dir, "file_ledger").select("dt", "source", "hash")
-    added = ig.appended_ledger(spark, raw_dir)
-    if added is not None:
-        ledger = ledger.unionByName(added.select("dt", "source", "hash"))
-    ig.ingest_new_files(spark, landing_dir, files, manifest, ledger, when, raw_dir)
+    pi.ingest_new_files(spark, landing_dir, data_dir, raw_dir, when, day, day, sources)
 
     raw = stored_plus_loaded(spark, data_dir, raw_dir)
-    contacts_dir = os.path.join(root, "contacts")
-    stored_contacts = pc.current_contacts(spark, data_dir, contacts_dir)
-    worklist = ct.worklist_top_k(ct.missing_phone_users(raw.users, raw.ledger, day, "daily", False), 0)
-    matches = ct.directory_matches(worklist, read_table(spark, data_dir, "phone_directory"))
-    pc.store_contacts(ct.upsert_contacts(stored_contacts, ct.resolved_batch(matches), when), contacts_dir)
+    if mode != "replay":
+        missing = ct.missing_phone_users(raw.users, raw.ledger, day, mode, False)
+        pc.sync_phones(spark, data_dir, missing, when, os.path.join(root, "contacts"))
 
     mart, _ = ops.rebuild_mart(Mart(raw), os.path.join(root, "mart"))
     model = AsOfModel.of(mart, load_settings(spark, data_dir), as_of)
+    if not publish:
+        return model.overview
     labels_dir = os.path.join(root, "user_state_engine")
     storage.replace_date_slice(model.engine, labels_dir, "as_of_date", as_of)
     releases = os.path.join(root, "releases")
-    ops.publish_for(spark, mart, model, releases, f"r{as_of:%Y%m%d}", when, os.path.join(root, "overview_history"))
+    ops.publish_for(spark, mart, model, releases, f"r{as_of:%Y%m%d}", when, os.path.join(root, "overview_history"),
+                    sources=sources, check_login=mode != "replay")
     folder = release.current_release(spark, releases)
     published = spark.read.parquet(os.path.join(folder, "user_overview"))
     return published.select(*ov.OVERVIEW_COLUMNS)

@@ -55,11 +55,25 @@ def manifest_json(spark: SparkSession, landing_dir: str, manifest_dir: str | Non
 
 
 def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_dir: str | None = None,
-                     load_time: dt.datetime | None = None) -> DataFrame:
-    """Load every new classified export file of the landing folder once; return the appended ledger rows."""
+                     load_time: dt.datetime | None = None, start: dt.date | None = None, end: dt.date | None = None,
+                     sources: tuple[str, ...] | None = None, variant: str = "local_discovered") -> DataFrame:
+    """Load every new classified export file of the landing folder once; return the appended ledger rows.
+
+    ``start`` and ``end`` limit the load dates (both included; give one date twice
+    for a single day) and ``sources`` the kinds of export. ``variant`` is the name
+    under which the ledger lists the files.
+    """
     files = ld.landing_files(spark, landing_dir)
-    classified = ld.classify_files(files).where(ld.path_date(F.col("path")).isNotNull())
-    manifest = ld.file_manifest(spark, landing_dir, classified).checkpoint(eager=True)
+    day = ld.path_date(F.col("path"))
+    wanted = day.isNotNull()
+    if start is not None:
+        wanted &= day >= F.lit(start)
+    if end is not None:
+        wanted &= day <= F.lit(end)
+    if sources is not None:
+        wanted &= F.col("source").isin(*sources)
+    classified = ld.classify_files(files).where(wanted)
+    manifest = ld.file_manifest(spark, landing_dir, classified, variant).checkpoint(eager=True)
     ledger = read_table(spark, data_dir, "file_ledger")
     out = raw_dir or storage.run_path(spark, "raw")
     appended = ig.appended_ledger(spark, out)

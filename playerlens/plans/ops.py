@@ -141,9 +141,16 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, start=None, end=None,
     return storage.read_slices(spark, table, "as_of_date", rows.schema, HISTORY_COLUMNS, wanted)
 
 
-def backtest_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The overview for a past date from current facts; nothing live is written."""
-    return load_model(spark, data_dir, as_date(as_of, dt.date(2026, 3, 15))).overview
+def backtest_as_of(spark: SparkSession, data_dir: str, as_of=None, release_root: str | None = None) -> DataFrame:
+    """The overview for a past date from current facts; nothing live is written.
+
+    With ``release_root`` the result is also published there if the gates pass.
+    """
+    day = as_date(as_of, dt.date(2026, 3, 15))
+    if release_root is None:
+        return load_model(spark, data_dir, day).overview
+    publish_release(spark, data_dir, day, f"backtest{day:%Y%m%d}", release_root)
+    return spark.read.parquet(os.path.join(release.current_release(spark, release_root), "user_overview"))
 
 
 def state_transitions(spark: SparkSession, data_dir: str, d1=None, d2=None) -> DataFrame:
@@ -240,7 +247,8 @@ def mart_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def publish_for(spark: SparkSession, mart: Mart, model: AsOfModel, release_root: str, release_id: str,
-                loaded_at: dt.datetime, history_dir: str, include_contacts: DataFrame | None = None) -> DataFrame:
+                loaded_at: dt.datetime, history_dir: str, include_contacts: DataFrame | None = None,
+                sources: tuple[str, ...] = qa.ALL_SOURCES, check_login: bool = True) -> DataFrame:
     """Gate, write, audit and switch one release of the serving tables for D.
 
     The labelled players are materialised once (``checkpoint`` into the shared
@@ -250,7 +258,7 @@ def publish_for(spark: SparkSession, mart: Mart, model: AsOfModel, release_root:
     labelled = model.labelled.checkpoint(eager=True)
     model = AsOfModel(model.fact_user, model.profile, model.settings, model.as_of)
     model.__dict__["labelled"] = labelled
-    gates = gates_for(mart, model).collect()
+    gates = gates_for(mart, model, sources, check_login).collect()
     if any(r["blocked"] for r in gates):
         failed = [r["check"] for r in gates if r["severity"] == qa.BLOCK and not r["passed"]]
         raise release.PublishBlocked(f"gates blocked release {release_id}: {failed}")
@@ -273,8 +281,9 @@ def publish_for(spark: SparkSession, mart: Mart, model: AsOfModel, release_root:
 
 
 def publish_release(spark: SparkSession, data_dir: str, as_of=None, release_id: str | None = None,
-                    release_root: str | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Publish the serving tables for D as a new release if the gates pass.
+                    release_root: str | None = None, loaded_at: dt.datetime | None = None,
+                    with_contacts: bool = False) -> DataFrame:
+    """Publish the serving tables for D, on request with the contacts, as a new release if the gates pass.
 
     Facts are built once: the player facts and the profile are checkpointed
     before the labels, gates and release read them.
@@ -286,4 +295,4 @@ def publish_release(spark: SparkSession, data_dir: str, as_of=None, release_id:
     root = release_root or storage.run_path(spark, "releases")
     rid = release_id or f"r{model.as_of:%Y%m%d}"
     return publish_for(spark, mart, model, root, rid, loaded_at or default_loaded_at(model.as_of),
-                       os.path.join(root, "overview_history"))
+                       os.path.join(root, "overview_history"), read_table(spark, data_dir, "contacts") if with_contacts else None)

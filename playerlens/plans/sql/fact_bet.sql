@@ -1,6 +1,7 @@
 -- Latest version of each bet.
 SELECT * EXCLUDE (pick) FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, biz_date, bet_id ORDER BY ingested_at DESC NULLS LAST,
-      file_hash DESC NULLS LAST, biz_date DESC NULLS LAST, bet_id DESC NULLS LAST, channel_source DESC NULLS LAST, user_id DESC NULLS LAST, user_phone DESC NULLS LAST, game_type DESC NULLS LAST, platform_name DESC NULLS LAST, sub_game_name DESC NULLS LAST, currency DESC NULLS LAST, bet_amt_raw DESC NULLS LAST, payout_amt_raw DESC NULLS LAST, profit_amt_raw DESC NULLS LAST, dt DESC NULLS LAST, source_file DESC NULLS LAST, file_hash DESC NULLS LAST, ingested_at DESC NULLS LAST) AS pick
+      file_hash DESC NULLS LAST,
+      bet_amt_raw DESC NULLS LAST, payout_amt_raw DESC NULLS LAST, profit_amt_raw DESC NULLS LAST) AS pick
   FROM stage_bet WHERE bet_id IS NOT NULL AND bet_id <> ''
 ) WHERE pick = 1

@@ -1,6 +1,7 @@
 -- Latest version of each deposit order.
 SELECT * EXCLUDE (pick) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY coalesce(pay_time, created_time) DESC NULLS LAST,
-      ingested_at DESC NULLS LAST, file_hash DESC NULLS LAST, user_id DESC NULLS LAST, channel_source DESC NULLS LAST, user_nickname DESC NULLS LAST, user_lifetime_recharge DESC NULLS LAST, user_lifetime_withdraw DESC NULLS LAST, phone DESC NULLS LAST, created_time DESC NULLS LAST, order_id DESC NULLS LAST, third_order_id DESC NULLS LAST, gain_amt_raw DESC NULLS LAST, pay_amt_raw DESC NULLS LAST, gift_amt_raw DESC NULLS LAST, pay_method DESC NULLS LAST, status_raw DESC NULLS LAST, pay_time DESC NULLS LAST, pay_channel DESC NULLS LAST, is_first_recharge_raw DESC NULLS LAST, register_time DESC NULLS LAST, biz_date DESC NULLS LAST, dt DESC NULLS LAST, source_file DESC NULLS LAST, file_hash DESC NULLS LAST, ingested_at DESC NULLS LAST) AS pick
+      ingested_at DESC NULLS LAST, file_hash DESC NULLS LAST,
+      user_id DESC NULLS LAST, status_raw DESC NULLS LAST, pay_amt_raw DESC NULLS LAST, biz_date DESC NULLS LAST) AS pick
   FROM stage_recharge WHERE order_id <> ''
 ) WHERE pick = 1

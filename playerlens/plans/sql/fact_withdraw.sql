@@ -1,6 +1,7 @@
 -- Latest version of each withdrawal.
 SELECT * EXCLUDE (pick) FROM (
   SELECT *, row_number() OVER (PARTITION BY withdraw_id ORDER BY coalesce(finish_time, submit_time, apply_time) DESC NULLS LAST,
-      ingested_at DESC NULLS LAST, file_hash DESC NULLS LAST, withdraw_id DESC NULLS LAST, user_id DESC NULLS LAST, channel_source DESC NULLS LAST, withdraw_order_id DESC NULLS LAST, platform_order_id DESC NULLS LAST, withdraw_amt_raw DESC NULLS LAST, first_withdraw_raw DESC NULLS LAST, fee_amt_raw DESC NULLS LAST, arrival_amt_raw DESC NULLS LAST, status_raw DESC NULLS LAST, reject_reason DESC NULLS LAST, withdraw_info DESC NULLS LAST, pay_channel DESC NULLS LAST, apply_time DESC NULLS LAST, submit_time DESC NULLS LAST, finish_time DESC NULLS LAST, biz_date DESC NULLS LAST, dt DESC NULLS LAST, source_file DESC NULLS LAST, file_hash DESC NULLS LAST, ingested_at DESC NULLS LAST) AS pick
+      ingested_at DESC NULLS LAST, file_hash DESC NULLS LAST,
+      user_id DESC NULLS LAST, status_raw DESC NULLS LAST, withdraw_amt_raw DESC NULLS LAST, biz_date DESC NULLS LAST) AS pick
   FROM stage_withdraw WHERE withdraw_id IS NOT NULL AND withdraw_id <> ''
 ) WHERE pick = 1

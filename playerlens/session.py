@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Event times are zone-less wall-clock values; a UTC session keeps casts exact.
 SESSION_CONF = {
@@ -49,3 +49,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_step(df: DataFrame, name: str = "steps") -> DataFrame:
+    """Write one step of an iteration to the shared folder and read it back.
+
+    Unlike a ``checkpoint()``, which keeps the size estimate of the plan behind
+    it, the result has its true size. Estimates multiply with every join, so in a
+    loop they grow until planning itself runs out of memory.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
