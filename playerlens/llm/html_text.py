@@ -10,6 +10,7 @@ left of the article is returned block by block.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
 
 import pyarrow as pa
@@ -200,8 +201,9 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
     """``id_cols`` and ``main_text`` of every page: the article's blocks joined by blank lines.
 
     Every page is parsed twice, once to count subtrees and once for its text, so
-    that no page is stored in between. A null or empty page gives an empty text. Pages with a null URL or one without a host count as
-    one site. Repeated rows stay repeated. Other columns are not looked at.
+    that no page is stored in between. A null or empty page gives an empty text.
+    Pages with a null URL or one without a host count as one site. Repeated rows
+    stay repeated. Other columns are not looked at.
     """
 
     @F.arrow_udf("struct<content bigint, subtrees array<bigint>, blocks array<struct<text string, around array<bigint>>>>")
