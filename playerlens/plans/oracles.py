@@ -20,6 +20,7 @@ LAYERS = (
     "user_state_engine", "user_overview", "standardize_codes", "id_audit", "order_status_history",
     "user_full_backfill", "state_by_channel", "user_lookup", "gate_label_domain", "gate_bonus_reconciliation",
     "gate_status_drift", "daily_active_players_approx", "window_rows", "run_summary",
+    "load_audit", "missed_exports", "cohort_retention", "pay_channel_friction",
 )
 
 # Queries answered by a projection of a layer.
