@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.operators.components import connected_components
@@ -155,17 +155,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the least id stays.
+    """The documents without near-duplicates: each group leaves exactly one row, the first by id and then by text hash.
 
-    All columns of ``docs`` are returned unchanged. Of rows that repeat the
-    staying id, the one with the least text hash stays; documents whose ids are
-    all null leave one row.
+    All columns of ``docs`` are returned unchanged. Null ids come last. Rows
+    with null or equal ids are told apart by their texts.
     """
-    from pyspark.sql import Window
-
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_kept_id")).distinct()
-    keyed = docs.withColumn("_kept_id", F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-    order = Window.partitionBy("_kept_id").orderBy(F.xxhash64(text_col))
-    return (keyed.join(kept, "_kept_id", "left_semi").withColumn("_kept_rank", F.row_number().over(order))
-            .where("_kept_rank = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    own = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    firsts = (docs.select(own.alias("own"), fingerprint_column(F.col(text_col), shingle_words).alias("fp"))
+              .groupBy("fp").agg(F.min("own").alias("own")).checkpoint())
+    nodes = connected_components(links(firsts.select("fp"), max_distance))
+    kept = (firsts.join(nodes, firsts["fp"] == nodes["node"], "left").groupBy(F.coalesce("root", "fp").alias("root"))
+            .agg(F.min("own").alias("_own")).select("_own"))
+    # Rows with the same id and text are copies; one of them is taken before the join, so that many copies don't meet in one task.
+    copies = Window.partitionBy("_own").orderBy("_own")
+    return (docs.withColumn("_own", own).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+            .join(kept, "_own", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns]))

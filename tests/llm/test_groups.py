@@ -71,6 +71,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_unlike_texts_with_null_or_equal_ids_all_stay(spark):
+    copied, alone = "one two three four five", "six seven eight nine ten"
+    rows = [(None, "red green blue"), (None, "north south east west"), (None, "north south east west"), (1, copied), (5, copied), (5, alone)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, "red green blue"), (None, "north south east west"), (1, copied), (5, alone)} and len(kept) == 4
+
+
 def brute_hits(text, items, window):
     words = [w.decode() for w in decontaminate.words(text)]
     hit, found = set(), set()
