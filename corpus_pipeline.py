@@ -17,8 +17,14 @@ from playerlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in one of the labelled languages. Texts without letters and ambiguous ones go."""
-    found = language.language_column(language.fit(docs), F.col("text"))
+    """Documents written in one of the labelled languages. Texts without letters and ambiguous ones go.
+
+    If no document has a label, no language can be told, and all texts with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_column(model, F.col("text"))
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), found.alias("found"))
     return marked.where(~F.col("found.ambiguous")).select("own.*")
 

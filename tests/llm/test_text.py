@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playerlens.llm import chat, html_text, language, mixing, secrets, url_filter, warc
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "en", "ung"], "cc": ["çois", "eau", "é"]}
@@ -31,6 +32,11 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert language.identify_languages(docs, seen.where("false")).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_with_letters_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "é", None), (3, "12 %", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_language_profile_does_not_depend_on_blocks(monkeypatch):
     text = "Héllo,  wörld 12 -- again. " * 20
     whole = language.ngram_profile(text)
