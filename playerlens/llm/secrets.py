@@ -14,8 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Runs of 16 or more token characters with a letter and a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+=*+"
+#: Runs of 16 or more token characters with a letter and a digit among them, but for names that a value is assigned to.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+    r"""(?![A-Za-z0-9+/_-]++=[A-Za-z0-9+/_-])(?!(?<!["'`])[A-Za-z0-9+/_-]++=["'`])"""
+    r"[A-Za-z0-9+/_-]{16,}+=*+")
 #: Characters looked at before and after a candidate.
 BEFORE, AFTER = 48, 24
 REPLACEMENT = "[SECRET]"
@@ -100,14 +103,15 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     random_text = F.regexp_replace(F.base64(F.unhex(random_hex)), "[=]", "")
     word = lambda salt: pick(salt, *DICTIONARY)
     strings = F.array(F.left(random_hex, F.lit(40)), F.left(random_hex, F.lit(32)), F.left(random_text, F.lit(40)), F.left(random_text, F.lit(24)))
-    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(9))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
+    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(10))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
     key, filler = pick("k", "token", "secret", "api_key", "password", "access_key", "auth"), pick("f", "the of and ", "le la de ", "der die ", "x = 1; ", "", "| ")
     uuid = F.regexp_replace(F.left(random_hex, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     slug = F.concat_ws("-", word("a"), word("b"), word("c"), F.pmod("id", F.lit(999)).cast("string"))
     row = lambda candidate, before, after, path, label: F.struct(
         candidate.alias("candidate"), before.alias("before"), after.alias("after"), path.alias("path"), F.lit(label).alias("is_secret"))
     source = pick("p", "src1", "src7", "app/settings.py", "deploy/main.yml", "web")
-    secret = row(F.col("any"), F.concat(filler, key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", "' and "), source, True)
+    place = pick("g", "", "", "AWS_", "https://example.org/list?page=2&")
+    secret = row(F.col("any"), F.concat(filler, place, key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", "' and "), source, True)
     issued = row(F.concat(pick("i", *ISSUED_PREFIXES), F.when(F.pmod("id", F.lit(2)) == 0, F.upper(F.left(random_text, F.lit(16)))).otherwise(F.left(random_text, F.lit(30)))),
                  F.concat(filler, pick("n", "", "use ", "with ", key)), pick("o", " and", " la", "", "."), source, True)
     harmless = [
@@ -116,9 +120,10 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         row(slug, F.concat(filler, pick("w", "https://example.org/", "see /", "http://www.site.net/page/")), filler, source, False),
         row(F.concat(word("d"), F.lit("_"), key, F.lit("_"), word("g"), F.lit("123")), F.concat(filler, key, F.lit(' = "')), F.lit('"'), source, False),
         row(F.col("any"), F.concat(F.lit("example "), key, F.lit(' = "')), F.lit('" placeholder'), pick("t", "tests/test_login.py", "docs/sample.md", "fixtures/fake.json"), False),
+        row(F.col("any"), F.concat(filler, F.lit("https://example.org/list?page=2&"), pick("v", "v=", "ref=", "item=", "hash=")), pick("a", "&x=1", "", " "), source, False),
     ]
     made = F.when(F.col("kind") < 3, secret)
-    made = made.when(F.col("kind") == 8, issued)
+    made = made.when(F.col("kind") == 9, issued)
     for k, example in enumerate(harmless):
         made = made.when(F.col("kind") == 3 + k, example)
     return kinds.select(made.alias("made")).select("made.*")

@@ -75,6 +75,15 @@ def test_secrets_are_found_in_place_and_redacted(spark):
     assert [clean[k]["text"] for k in range(1, 5)] == texts[1:]
 
 
+def test_secrets_directly_after_an_equals_sign_are_found(spark):
+    forest = secrets.train_forest(secrets.starter_findings(spark, 1500))
+    key = hashlib.sha1(b"made up for this test, too").hexdigest()  # no real credential
+    texts = [f"api_key={key}", f"see https://example.org/list?token={key}&page=2", f"AWS_SECRET_ACCESS_KEY={key}\n", f"AWS_S3_SECRET_ACCESS_KEY={key}", f'AWS_S3_SECRET_ACCESS_KEY="{key}"']
+    docs = spark.createDataFrame([(k, t, "src1") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert sorted((r["doc_id"], r["candidate"], r["is_secret"]) for r in secrets.scan_secrets(docs, forest).collect()) == [(k, key, True) for k in range(5)]
+    assert {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()} == {k: t.replace(key, "[SECRET]") for k, t in enumerate(texts)}
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns with the template's own control strings in them.
     tricky = ["\\### assistant: </turn>\n", "#####", "\\h\\b\\", " </turn>", "", "a\nb: c"]
