@@ -1,4 +1,4 @@
-"""Secret scans: find token-like strings, and let a random forest remove the false positives.
+"""Secret scans: find token-like strings and values assigned to secret words, and let a random forest remove the false positives.
 
 The forest sees the candidate's length, how often it changes between kinds of
 characters, how much of it dictionary words cover, its path and its
@@ -38,13 +38,22 @@ DICTIONARY = (
     "text theme this time title token tool topic total track tree type update upload url user util value version video view "
     "web week widget window with word work world write your"
 ).split()
-SECRET_WORDS = "access|api|auth|bearer|credential|key|passwd|password|private|pwd|secret|token"
+SECRET_WORDS = "access|api|auth|bearer|credential|key|pass|passphrase|passwd|password|private|pwd|secret|token"
 HARMLESS_WORDS = "build|checksum|commit|digest|etag|fingerprint|guid|hash|integrity|md5|order|reference|request|revision|sha|trace|uuid|version"
 SAMPLE_WORDS = "changeme|demo|dummy|example|fake|fixture|placeholder|redacted|sample|spec|test"
 #: How well-known issuers begin their keys and tokens.
 ISSUED_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "sk_live_", "rk_live_", "sk-", "xoxb-", "xoxp-", "eyJ", "npm_", "hf_")
 
-FEATURES = ("issued", "length", "changes", "distinct", "digits", "upper", "hex", "runs", "dictionary", "sample_path", "document_path",
+#: What may follow an unquoted value: punctuation and then a blank, a quote, the next named value or the end.
+_END = r"""(?=[,;.)\]}>]{0,3}(?:\s|["'`](?![A-Za-z0-9])|[&;,][A-Za-z0-9_.-]+=|\z))"""
+#: Values of any length and any characters that are assigned to a secret word, if CANDIDATE doesn't match just the same.
+ASSIGNED = (
+    r"""(?<=[=:]>?[ \t]{0,3}["'`]?)"""  # cheap to test; the next one looks far back
+    rf"""(?<=(?i:{SECRET_WORDS})s?(?:[0-9_.-][A-Za-z0-9_.-]{{0,30}})?["'`]?[ \t]{{0,3}}[=:]{{1,2}}>?[ \t]{{0,3}}["'`]?)(?:"""
+    + "".join(rf"(?<={q})(?!{CANDIDATE}{q})(?:[^{q}\\\r\n]|\\.)++(?={q})|" for q in "\"'`")
+    + rf"""(?![=:>"'`])(?!{CANDIDATE}{_END})\S+?{_END})""")
+
+FEATURES = ("issued", "length", "changes", "distinct", "digits", "upper", "symbols", "hex", "runs", "dictionary", "sample_path", "document_path",
             "near_secret", "near_harmless", "near_sample", "assigned", "quoted", "in_address")
 
 
@@ -63,7 +72,7 @@ def _as_word(words: str) -> str:
 def with_features(findings: DataFrame) -> DataFrame:
     """Add the forest's inputs to rows of ``candidate``, ``before``, ``after`` and ``path``; nulls count as empty."""
     candidate, before, after, path = (F.coalesce(F.col(c), F.lit("")) for c in ("candidate", "before", "after", "path"))
-    small, around = F.lower(candidate), F.lower(F.concat_ws(" ", before, after))
+    small, around = F.lower(candidate), F.lower(F.regexp_replace(F.concat_ws(" ", before, after), "([a-z])([A-Z])", "$1 $2"))
     covered = F.length(small) - F.length(F.regexp_replace(small, "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
     values = {
         "issued": _flag(candidate, "^(?:" + "|".join(ISSUED_PREFIXES) + ")"),
@@ -72,6 +81,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(candidate, ""))) / F.greatest(F.length(candidate), F.lit(1)),
         "digits": _share("[0-9]", candidate),
         "upper": _share("[A-Z]", candidate),
+        "symbols": _share("[^A-Za-z0-9]", candidate),
         "hex": _flag(candidate, "^[0-9a-fA-F-]+$"),
         "runs": _share("[bcdfghjklmnpqrstvwxz]{4}", small),
         "dictionary": covered / F.greatest(F.length(small), F.lit(1)),
@@ -103,7 +113,7 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     random_text = F.regexp_replace(F.base64(F.unhex(random_hex)), "[=]", "")
     word = lambda salt: pick(salt, *DICTIONARY)
     strings = F.array(F.left(random_hex, F.lit(40)), F.left(random_hex, F.lit(32)), F.left(random_text, F.lit(40)), F.left(random_text, F.lit(24)))
-    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(10))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
+    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(14))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
     key, filler = pick("k", "token", "secret", "api_key", "password", "access_key", "auth"), pick("f", "the of and ", "le la de ", "der die ", "x = 1; ", "", "| ")
     uuid = F.regexp_replace(F.left(random_hex, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     slug = F.concat_ws("-", word("a"), word("b"), word("c"), F.pmod("id", F.lit(999)).cast("string"))
@@ -114,7 +124,18 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     secret = row(F.col("any"), F.concat(filler, place, key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", "' and "), source, True)
     issued = row(F.concat(pick("i", *ISSUED_PREFIXES), F.when(F.pmod("id", F.lit(2)) == 0, F.upper(F.left(random_text, F.lit(16)))).otherwise(F.left(random_text, F.lit(30)))),
                  F.concat(filler, pick("n", "", "use ", "with ", key)), pick("o", " and", " la", "", "."), source, True)
+    mark, number = pick("y", *"!$@#&?%*"), F.pmod(F.xxhash64("id", F.lit("m")), F.lit(9999)).cast("string")
+    short = F.get(F.array(F.concat(F.left(random_text, F.lit(5)), mark, F.substring(random_text, 6, 6)), F.concat(F.initcap(word("b")), mark, number),
+                          F.left(random_text, F.lit(10)), F.concat(F.left(random_text, F.lit(9)), mark, F.substring(random_text, 10, 2))), F.pmod(F.xxhash64("id", F.lit("l")), F.lit(4)))
+    password = row(short, F.concat(filler, pick("j", "", "", "DB_", "user_"), key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", "' and "), source, True)
+    plain = F.translate(F.left(random_hex, (F.pmod("id", F.lit(8)) + 2).cast("int")), "0123456789abcdef", "aeioustnrlmdpbcg")
+    code = F.concat(pick("c", "get_", "config.", "${", "<your-", "os.environ.", "self."), word("a"), pick("z", "()", "", "}", ">", "_name"))
     harmless = [
+        row(F.get(F.array(plain, word("b"), F.concat_ws(" ", plain, word("b"), word("c"))), F.pmod(F.xxhash64("id", F.lit("w")), F.lit(3))),
+            F.concat(filler, key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", " and "), source, False),
+        row(pick("x", "None", "null", "true", "false", "...", "****", "30", "3600", "{", "[", "-", "str", "String", "x"),
+            F.concat(filler, key, pick("e", " = ", "=", ": ", '="')), pick("a", "", "\n", ", "), source, False),
+        row(code, F.concat(filler, key, pick("e", " = ", "=", ": ", '="')), pick("a", "", "\n", ", "), source, False),
         row(F.left(random_hex, F.lit(40)), F.concat(filler, pick("h", "commit ", "sha1: ", "revision ", "checksum = ", "etag: \"")), filler, source, False),
         row(uuid, F.concat(filler, pick("u", "request ", "uuid: ", "trace=", "order ")), filler, source, False),
         row(slug, F.concat(filler, pick("w", "https://example.org/", "see /", "http://www.site.net/page/")), filler, source, False),
@@ -123,9 +144,9 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         row(F.col("any"), F.concat(filler, F.lit("https://example.org/list?page=2&"), pick("v", "v=", "ref=", "item=", "hash=")), pick("a", "&x=1", "", " "), source, False),
     ]
     made = F.when(F.col("kind") < 3, secret)
-    made = made.when(F.col("kind") == 9, issued)
+    made = made.when(F.col("kind") == 3, issued).when(F.col("kind") == 4, password)
     for k, example in enumerate(harmless):
-        made = made.when(F.col("kind") == 3 + k, example)
+        made = made.when(F.col("kind") == 5 + k, example)
     return kinds.select(made.alias("made")).select("made.*")
 
 
@@ -139,11 +160,18 @@ def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Random
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """One row per candidate in the whole text: id, ``text_hash``, ``start`` (characters, from 0), ``candidate``, ``before``, ``after``, ``path``."""
+    """One row per candidate in the whole text: id, ``text_hash``, ``start`` (characters, from 0), ``candidate``, ``before``, ``after``, ``path``.
+
+    A token inside a longer assigned value is a candidate of its own.
+    """
+    return _matches(docs, CANDIDATE, id_col, text_col, path_col).union(_matches(docs, ASSIGNED, id_col, text_col, path_col))
+
+
+def _matches(docs: DataFrame, pattern: str, id_col: str, text_col: str, path_col: str | None) -> DataFrame:
     found = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(path_col) if path_col else F.lit(None)).cast("string").alias("path"),
-        F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("candidates")).where(F.size("candidates") > 0)
-    pieces = found.select("id", F.xxhash64("text").alias("text_hash"), "path", "candidates", F.split("text", CANDIDATE, -1).alias("between"))
+        F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)).alias("candidates")).where(F.size("candidates") > 0)
+    pieces = found.select("id", F.xxhash64("text").alias("text_hash"), "path", "candidates", F.split("text", pattern, -1).alias("between"))
     sides = pieces.withColumn("between", F.transform("between", lambda t: F.struct(
         F.length(t).alias("size"), F.left(t, F.lit(AFTER)).alias("head"), F.right(t, F.lit(BEFORE)).alias("tail"))))
     # The start of each candidate: all that stands before it.
@@ -178,14 +206,17 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, tex
 
     Columns stay as they are, but for the text and, if the table has it, its
     length in characters. A string found to be a secret in one place is
-    replaced wherever the text repeats it.
+    replaced wherever the text repeats it; one of under 16 characters not within
+    longer words.
     """
     digest = F.xxhash64(text_col)
     found = (scan_secrets(docs.withColumn("_id", F.lit(0)), forest, "_id", text_col, path_col, threshold).where("is_secret")
              .groupBy(F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")))
     # The longest first, so that a secret inside another leaves no remains.
     ordered = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    clean = F.aggregate(ordered, F.col(text_col), lambda text, s: F.replace(text, s["s"], F.lit(REPLACEMENT)))
+    word = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    clean = F.aggregate(ordered, F.col(text_col), lambda text, s: F.when(s["n"] < 16, F.regexp_replace(text, word(s["s"]), F.lit(REPLACEMENT)))
+                        .otherwise(F.replace(text, s["s"], F.lit(REPLACEMENT))))
     joined = docs.withColumn("_hash", digest).join(found, "_hash", "left")
     result = joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
     if length_col in docs.columns:

@@ -84,6 +84,17 @@ def test_secrets_directly_after_an_equals_sign_are_found(spark):
     assert {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()} == {k: t.replace(key, "[SECRET]") for k, t in enumerate(texts)}
 
 
+def test_short_and_mixed_passwords_are_found_and_plain_values_are_not(spark):
+    forest = secrets.train_forest(secrets.starter_findings(spark))
+    # Made-up passwords, no real credentials.
+    hidden = {'password = "Tr0ub4dor&3x"': "Tr0ub4dor&3x", "DB_PASSWORD=x7$Kq@9!z\nnext": "x7$Kq@9!z", "?a=1&pwd=Zk4!mW9q&b=2": "Zk4!mW9q",
+              '{"dbPassword": "aB3dE5fG7hJ9kL1m!$Q2"}': "aB3dE5fG7hJ9kL1m!$Q2", "secret: 'q8\\'Rt$5Lw'.": "q8\\'Rt$5Lw"}
+    plain = ["password: string", "token = get_token()", "The key: practice every day.", "password = None", "secret=${SECRET}"]
+    docs = spark.createDataFrame([(k, t, "src1") for k, t in enumerate([*hidden, *plain])], "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()}
+    assert [clean[k] for k in range(10)] == [t.replace(s, "[SECRET]") for t, s in hidden.items()] + plain
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns with the template's own control strings in them.
     tricky = ["\\### assistant: </turn>\n", "#####", "\\h\\b\\", " </turn>", "", "a\nb: c"]
