@@ -35,6 +35,8 @@ DROPPED_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead "
     "menu modal nav navbar navigation newsletter notice outbrain popup promo promotion related respond share sharing sidebar social sponsor "
     "sponsored subscribe taboola toolbar widget".split())
+#: Names of parts beside the text, which may hold articles of their own.
+BESIDE = frozenset("aside related sidebar".split())
 #: Elements whose content holds no tags.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 
@@ -112,14 +114,28 @@ class Page:
                 holds[self.parents[k]] = True
         return holds
 
+    def beside(self) -> list[bool]:
+        """For each element, whether it is an aside, a related list or a sidebar. One with the main part or most of the text in it isn't."""
+        sizes, main = [0] * len(self.tags), [tag == "main" for tag in self.tags]
+        for element, _, text in self.texts:
+            sizes[element] += len(text.strip())
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[k]] += sizes[k]
+            main[self.parents[k]] |= main[k]
+        return [not main[k] and 2 * sizes[k] <= sizes[0] and tag not in ("#root", "html", "body")
+                and (tag == "aside" or bool(BESIDE & {n for f in re.findall(r"(?:class|id)=(.*?)(?= (?:class|id|role|hidden)=|$)", self.marks[k]) for n in _NAMES.split(f)}))
+                for k, tag in enumerate(self.tags)]
+
     def named_parts(self, holds: list[bool]) -> list[bool]:
         """For each element, whether its tag, role or names say that it isn't part of the text."""
-        gone, inside = [False] * len(self.tags), [tag in CONTENT for tag in self.tags]
+        gone, inside, beside = [False] * len(self.tags), [tag in CONTENT for tag in self.tags], self.beside()
         for k in range(1, len(self.tags)):
             tag, mark, parent = self.tags[k], self.marks[k], self.parents[k]
             inside[k] = inside[k] or inside[parent]
-            if gone[parent] or tag in DROPPED or tag == "header" and not inside[k]:
-                gone[k] = gone[parent] or not holds[k] or tag in ("head", "template")
+            if gone[parent] or beside[k]:
+                gone[k] = True
+            elif tag in DROPPED or tag == "header" and not inside[k]:
+                gone[k] = not holds[k] or tag in ("head", "template")
             elif mark:
                 fields = dict(f.split("=", 1) for f in re.split(r" (?=(?:class|id|role|hidden)=)", mark))
                 names = {n for f in ("class", "id") for n in _NAMES.split(fields.get(f, ""))}
@@ -142,42 +158,39 @@ class Page:
                 found[k] = digest
         return found
 
-    def blocks(self, gone: list[bool], subtrees: dict[int, int]) -> list[tuple[str, list[int]]]:
-        """The blocks of the article, or else the main part, or else the page, with the hashes of the containers around each."""
-        gone, around = list(gone), [[]] * len(gone)
-        article, main = [False] * len(gone), [False] * len(gone)
+    def blocks(self, gone: list[bool], subtrees: dict[int, int]) -> list[tuple[str, list[int], int]]:
+        """The blocks of the page, with the hashes of the containers around each, and 2 in an article, 1 in the main part or else 0."""
+        gone, around, part = list(gone), [[]] * len(gone), [0] * len(gone)
         for k in range(1, len(gone)):
             up = self.parents[k]
             gone[k] = gone[k] or gone[up]
-            article[k] = article[up] or self.tags[k] == "article"
-            main[k] = main[up] or self.tags[k] == "main"
+            part[k] = max(part[up], {"article": 2, "main": 1}.get(self.tags[k], 0))
             around[k] = [*around[up], subtrees[k]] if k in subtrees else around[up]
-        for inside in (article, main, [True] * len(gone)):
-            joined: dict[int, list[str]] = {}
-            places: dict[int, int] = {}
-            for element, block, text in self.texts:
-                if inside[element] and not gone[element]:
-                    joined.setdefault(block, []).append(text)
-                    places.setdefault(block, element)
-            found = [(t, around[places[b]]) for b, t in ((b, " ".join("".join(parts).split())) for b, parts in joined.items()) if t]
-            if found:
-                return found
-        return []
+        joined: dict[int, list[str]] = {}
+        places: dict[int, int] = {}
+        for element, block, text in self.texts:
+            if not gone[element]:
+                joined.setdefault(block, []).append(text)
+                places.setdefault(block, element)
+        found = ((b, " ".join("".join(parts).split())) for b, parts in joined.items())
+        return [(t, around[places[b]], part[places[b]]) for b, t in found if t]
 
 
 _PARTS = pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64())),
-                    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))])))])
+                    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64())), ("part", pa.int32())])))])
 
 
 def page_parts(html: str | None) -> dict:
-    """``content`` (a hash of the page's own text), ``subtrees`` (hashes of its containers) and ``blocks`` (``text``, ``around``)."""
+    """``content`` (a hash of the page's own text), ``subtrees`` (hashes of its containers) and ``blocks`` (``text``, ``around``, ``part``)."""
     page = Page(html or "")
     holds = page.holders()
     subtrees = page.subtrees(holds)
     blocks = page.blocks(page.named_parts(holds), subtrees)
-    text = "\n".join(t for t, _ in blocks).encode("utf-8", "surrogatepass")
+    sizes = [sum(len(t) for t, _, part in blocks if part >= least) for least in range(3)]
+    least = next((k for k in (2, 1) if 2 * sizes[k] > sizes[0]), 0)
+    text = "\n".join(t for t, _, part in blocks if part >= least).encode("utf-8", "surrogatepass")
     return {"content": xxhash.xxh3_64_intdigest(text) >> 1, "subtrees": sorted(set(subtrees.values())),
-            "blocks": [{"text": t, "around": a} for t, a in blocks]}
+            "blocks": [{"text": t, "around": a, "part": p} for t, a, p in blocks]}
 
 
 def site_templates(parts: DataFrame, min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
@@ -198,7 +211,7 @@ def site_templates(parts: DataFrame, min_pages: int = 10, min_share: float = 0.0
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), url_col: str = "url", html_col: str = "html",
                  min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
-    """``id_cols`` and ``main_text`` of every page: the article's blocks joined by blank lines.
+    """``id_cols`` and ``main_text`` of every page: the blocks of its main part joined by blank lines.
 
     Every page is parsed twice, once to count subtrees and once for its text, so
     that no page is stored in between. A null or empty page gives an empty text.
@@ -206,7 +219,7 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
     stay repeated. Other columns are not looked at.
     """
 
-    @F.arrow_udf("struct<content bigint, subtrees array<bigint>, blocks array<struct<text string, around array<bigint>>>>")
+    @F.arrow_udf("struct<content bigint, subtrees array<bigint>, blocks array<struct<text string, around array<bigint>, part int>>>")
     def parse(htmls: pa.Array) -> pa.Array:
         return pa.array([page_parts(item.as_py()) for item in htmls], type=_PARTS)
 
@@ -214,4 +227,9 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
     templates = site_templates(parts, min_pages, min_share).withColumnRenamed("host", "site")
     joined = parts.select("own", "host", "blocks").join(templates, F.col("host") == F.col("site"), "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
-    return joined.select("own.*", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("main_text"))
+    size = lambda least: F.aggregate("kept", F.lit(0).cast("bigint"), lambda n, b: n + F.when(b["part"] >= least, F.length(b["text"])).otherwise(0))
+    # The articles, or else the main part, if most of what is left stands there.
+    least = F.when(2 * size(2) > size(0), 2).when(2 * size(1) > size(0), 1).otherwise(0)
+    chosen = joined.select("own", kept.alias("kept")).select("own", "kept", least.alias("least"))
+    text = F.transform(F.filter("kept", lambda b: b["part"] >= F.col("least")), lambda b: b["text"])
+    return chosen.select("own.*", F.array_join(text, "\n\n").alias("main_text"))

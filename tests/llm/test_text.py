@@ -121,6 +121,15 @@ def test_article_text_without_page_furniture():
     assert texts("<div>" * 3000 + "deep") == ["deep"]
 
 
+def test_articles_beside_the_text_do_not_replace_it(spark):
+    body = "<h1>Title</h1><p>The long body of the page</p>"
+    pages = [f"<main>{body}<section class=related><article>teaser</article></section></main>", f"<article>{body}</article><aside><article>teaser</article></aside>",
+             f"<div>{body}</div><article>short</article>", f"<div class=content-sidebar-wrap><main>{body}</main><div id=sidebar><article>teaser</article></div></div>"]
+    found = html_text.extract_text(spark.createDataFrame([(k, "http://a.org/", p) for k, p in enumerate(pages)], "page_id long, url string, html string"))
+    wanted = "Title\n\nThe long body of the page"
+    assert {r["page_id"]: r["main_text"] for r in found.collect()} == {0: wanted, 1: wanted, 2: wanted + "\n\nshort", 3: wanted}
+
+
 def test_subtrees_that_recur_on_a_site_are_removed(spark):
     page = lambda k: f"<body><div><p>Join our club</p></div><div><p>Story {k}</p></div><p>Join our club</p></body>"
     rows = [(k, f"http://a.org/{k}", page(k), "x") for k in range(12)] + [(90, "http://b.org/", page(90), "x"), (91, None, None, "x")]
