@@ -15,7 +15,7 @@ from html import unescape
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.llm.url_filter import url_host
@@ -193,24 +193,21 @@ def page_parts(html: str | None) -> dict:
             "blocks": [{"text": t, "around": a, "part": p} for t, a, p in blocks]}
 
 
-def site_templates(parts: DataFrame, min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
-    """``host`` and ``template``: the hashes of subtrees on at least ``min_pages`` pages and ``min_share`` of all pages of the host.
+def site_templates(parts: DataFrame, min_pages: int = 10) -> DataFrame:
+    """``site``, ``page`` and ``template``: for each text of a host, the hashes of its subtrees on at least ``min_pages`` pages of the host.
 
     ``parts`` has ``host``, ``content`` and ``subtrees``. Pages with the same text
-    count once, so copies of an article don't turn it into a template. A host
-    has at most 1 / ``min_share`` times as many hashes as its pages have
-    containers on average.
+    count once, so copies of an article don't turn it into a template. Texts
+    without such subtrees have no row.
     """
-    # 0 stands for the page itself and counts the host's pages.
-    seen = parts.select("host", "content", F.explode(F.concat(F.array(F.lit(0).cast("bigint")), "subtrees")).alias("subtree")).distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    pages = F.max(F.when(F.col("subtree") == 0, F.col("n"))).over(Window.partitionBy("host"))
-    recurring = counts.withColumn("pages", pages).where("subtree != 0").where(F.col("n") >= F.col("pages") * min_share)
-    return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    seen = parts.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
+    recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "subtree")
+    return (seen.join(recurring, ["host", "subtree"]).groupBy(F.col("host").alias("site"), F.col("content").alias("page"))
+            .agg(F.collect_set("subtree").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), url_col: str = "url", html_col: str = "html",
-                 min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
+                 min_pages: int = 10) -> DataFrame:
     """``id_cols`` and ``main_text`` of every page: the blocks of its main part joined by blank lines.
 
     Every page is parsed twice, once to count subtrees and once for its text, so
@@ -224,8 +221,8 @@ def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url")
         return pa.array([page_parts(item.as_py()) for item in htmls], type=_PARTS)
 
     parts = pages.select(F.struct(*id_cols).alias("own"), url_host(url_col).alias("host"), parse(html_col).alias("p")).select("own", "host", "p.*")
-    templates = site_templates(parts, min_pages, min_share).withColumnRenamed("host", "site")
-    joined = parts.select("own", "host", "blocks").join(templates, F.col("host") == F.col("site"), "left")
+    templates = site_templates(parts, min_pages)
+    joined = parts.select("own", "host", "content", "blocks").join(templates, (F.col("host") == F.col("site")) & (F.col("content") == F.col("page")), "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
     size = lambda least: F.aggregate("kept", F.lit(0).cast("bigint"), lambda n, b: n + F.when(b["part"] >= least, F.length(b["text"])).otherwise(0))
     # The articles, or else the main part, if most of what is left stands there.

@@ -139,6 +139,12 @@ def test_subtrees_that_recur_on_a_site_are_removed(spark):
     assert found[90] == "Join our club\n\nStory 90\n\nJoin our club" and found[91] == ""
 
 
+def test_a_box_of_one_section_is_removed_on_a_large_site(spark):
+    pages = spark.range(1500).select(F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"), F.concat(
+        F.when(F.col("id") < 12, "<div>Section box</div>").otherwise(""), F.lit("<p>Story "), "id").alias("html"))
+    assert html_text.extract_text(pages).where("main_text != concat('Story ', page_id)").count() == 0
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 4000)
     rng = random.Random(3)
