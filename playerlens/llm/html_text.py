@@ -200,7 +200,7 @@ def site_templates(parts: DataFrame, min_pages: int = 10) -> DataFrame:
     count once, so copies of an article don't turn it into a template. Texts
     without such subtrees have no row.
     """
-    seen = parts.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
+    seen = parts.select("host", "content", F.explode("subtrees").alias("subtree")).distinct().checkpoint()
     recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "subtree")
     return (seen.join(recurring, ["host", "subtree"]).groupBy(F.col("host").alias("site"), F.col("content").alias("page"))
             .agg(F.collect_set("subtree").alias("template")))
