@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerlens.llm import decontaminate, html_text, language, mixing, secrets, simhash, warc
+from playerlens.llm import decontaminate, html_text, language, mixing, quality, search, secrets, simhash, warc
 from playerlens.sources.tables import read_table
 
 
 def held_out(doc_id: Column) -> Column:
-    """The quarter of all documents that language training never sees."""
+    """The quarter of all documents that training never sees."""
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2
 
 
@@ -59,3 +59,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with sources weighing 1, 2, 3 in turn."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = quality.fit(quality.labelled_sample(docs, labels, "quality"))
+    scored = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), quality.score_column(model, F.col("text")).alias("score"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
