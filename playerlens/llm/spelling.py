@@ -31,8 +31,10 @@ GROUPS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "u", "cmg", "bf
 BITS, MOST = 4, 15
 #: Words up to this length are compared in one go for many pairs.
 WIDTH = 32
+#: Counts are handed on when so many different words are held.
+HELD_WORDS = 100_000
 #: So many pairs of words are compared at once.
-PAIRS = 400_000
+PAIRS = 100_000
 
 
 def count_words(docs: DataFrame, text_col: str = "text", least_length: int = 5, least_count: int = 3) -> DataFrame:
@@ -42,14 +44,20 @@ def count_words(docs: DataFrame, text_col: str = "text", least_length: int = 5,
     """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
+    def close(found: Counter[bytes]) -> pa.RecordBatch:
+        kept = [word for word in found if len(word) >= least_length]
+        return pa.RecordBatch.from_arrays([pa.array((w.decode("latin-1") for w in kept), pa.string()), pa.array((found[w] for w in kept), pa.int64())], schema=schema)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
         for batch in batches:
-            found: Counter[bytes] = Counter()
             for text in batch[0]:
                 if text.is_valid:
                     found.update(text.as_py().encode("latin-1", "replace").translate(_LETTERS).split())
-            kept = [(word.decode("latin-1"), n) for word, n in found.items() if len(word) >= least_length]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], schema=schema)
+                if len(found) >= HELD_WORDS:
+                    yield close(found)
+                    found.clear()
+        yield close(found)
 
     counted = docs.select(text_col).mapInArrow(count, "word string, n bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
@@ -140,7 +148,7 @@ def _near_in_node(table: pa.Table) -> pa.Table:
                      "best": table["word"].take(pa.array(best)), "best_n": pa.array(n[best], pa.int64())})
 
 
-def near_words(words: DataFrame, words_per_node: int = 40_000) -> DataFrame:
+def near_words(words: DataFrame, words_per_node: int = 20_000) -> DataFrame:
     """``word``, ``n_near``, ``best`` and ``best_n`` for every word with near words: their number, and the most frequent of them (then the smallest).
 
     ``words`` has distinct ``word`` and ``n``. Nodes hold up to ``words_per_node``
@@ -159,7 +167,8 @@ def near_words(words: DataFrame, words_per_node: int = 40_000) -> DataFrame:
             break
     ones = [1 << BITS * level for level in range(levels - 1, -1, -1)]
     steps = [0, *ones, *(up - down for k, up in enumerate(ones) for down in ones[k + 1:])]
-    sent = keyed.select("*", node.alias("at")).select("word", "n", "key", "at", F.explode(F.array(*[F.col("at") + s for s in steps])).alias("node")).distinct()
+    reached = F.array_distinct(F.array(*[F.col("at") + s for s in steps]))
+    sent = keyed.select("*", node.alias("at")).select("word", "n", "key", "at", F.explode(reached).alias("node"))
     rows = sent.join(nodes.select("node"), "node", "left_semi").select("node", "word", "n", "key", (F.col("node") == F.col("at")).alias("own"))
     found = rows.groupBy("node").applyInArrow(lambda t: _near_in_node(t), "word string, n_near bigint, best string, best_n bigint")
     top = F.min(F.struct((-F.col("best_n")).alias("less"), F.col("best").alias("best")))
@@ -167,7 +176,7 @@ def near_words(words: DataFrame, words_per_node: int = 40_000) -> DataFrame:
             .select("word", "n_near", F.col("top.best").alias("best"), (-F.col("top.less")).alias("best_n")))
 
 
-def group_variants(words: DataFrame, ratio: float = 2, words_per_node: int = 40_000) -> DataFrame:
+def group_variants(words: DataFrame, ratio: float = 2, words_per_node: int = 20_000) -> DataFrame:
     """``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n`` for every row of ``words`` (distinct ``word`` and ``n``).
 
     A word's form is the most frequent word that differs by one letter, if it is at
@@ -175,6 +184,7 @@ def group_variants(words: DataFrame, ratio: float = 2, words_per_node: int = 40_
     last leads to the root, which names the group; a word without form is its own root.
     An empty table gives an empty result.
     """
+    words = stored_step(words.select("word", "n"), "spelling")  # read several times below
     near = near_words(words, words_per_node)
     joined = words.join(near, "word", "left").withColumn("has", F.coalesce(F.col("best_n") >= ratio * F.col("n"), F.lit(False)))
     forms = stored_step(joined.select("word", F.when(F.col("has"), F.col("best")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near"),
