@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BINS = 512
 KEPT_BITS = 8
+#: Words of more bytes count letter by letter, so that texts written without blanks have many shingles, too.
+LONG_WORD = 48
 #: Words hashed at once; bounds the memory of a long text.
 BLOCK = 1 << 17
 
@@ -40,6 +42,9 @@ def fingerprint(text: str | None, shingle_words: int = 5) -> str:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return ""
+    if max(map(len, words)) > LONG_WORD:
+        letters = lambda word: [c.encode("utf-8", "surrogatepass") for c in word.decode("utf-8", "surrogatepass")]
+        words = [part for word in words for part in (letters(word) if len(word) > LONG_WORD else (word,))]
     size, digest = min(shingle_words, len(words)), xxhash.xxh3_64_intdigest
     least = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
     full = np.zeros(BINS, dtype=bool)

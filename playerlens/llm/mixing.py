@@ -116,12 +116,11 @@ def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
     Documents taken 0 times are left out. Repeated rows share their copies out. A column named ``copies`` is replaced.
     """
-    keys = ["_id", "_source", "_hash"]
     mixed = mix_sources(docs, id_col, text_col, source_col, weights, cap).select(
-        F.struct(id_col).alias("_id"), F.struct("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies")
-    mixed = mixed.select(F.xxhash64(*keys).alias("_key"), "copies").groupBy("_key").agg(F.sum("copies").alias("_all"), F.count("*").alias("_rows"))
-    keyed = docs.drop("copies").withColumn("_key", F.xxhash64(F.struct(id_col), F.struct(source_col), F.xxhash64(text_col)))
-    rank = F.row_number().over(Window.partitionBy("_key").orderBy("_rows"))
-    share = F.floor(F.col("_all") * F.col("_rank") / F.col("_rows")) - F.floor(F.col("_all") * (F.col("_rank") - 1) / F.col("_rows"))
-    return (keyed.join(mixed.where("_all > 0"), "_key").withColumn("_rank", rank).withColumn("copies", share.cast("int"))
-            .where("copies > 0").drop("_key", "_all", "_rows", "_rank"))
+        F.xxhash64(F.struct(id_col), F.struct("source"), "text_hash").alias("key"), "copies").groupBy("key").agg(F.sum("copies").alias("all"), F.count("*").alias("rows"))
+    own = [c for c in docs.columns if c.lower() != "copies"]
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("own"), F.xxhash64(F.struct(id_col), F.struct(source_col), F.xxhash64(text_col)).alias("key"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("rows"))
+    share = F.floor(F.col("all") * F.col("rank") / F.col("rows")) - F.floor(F.col("all") * (F.col("rank") - 1) / F.col("rows"))
+    return (keyed.join(mixed.where(F.col("all") > 0), "key").withColumn("rank", rank).withColumn("copies", share.cast("int"))
+            .where("copies > 0").select("own.*", "copies"))

@@ -1,4 +1,4 @@
-"""Secret scans: find token-like strings and values assigned to secret words, and let a random forest remove the false positives.
+"""Secret scans: find token-like strings, values assigned to secret words and logins in addresses, and let a random forest remove the false positives.
 
 The forest sees the candidate's length, how often it changes between kinds of
 characters, how much of it dictionary words cover, its path and its
@@ -46,15 +46,18 @@ ISSUED_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_"
 
 #: What may follow an unquoted value: punctuation and then a blank, a quote, the next named value or the end.
 _END = r"""(?=[,;.)\]}>]{0,3}(?:\s|["'`](?![A-Za-z0-9])|[&;,][A-Za-z0-9_.-]+=|\z))"""
-#: Values of any length and any characters that are assigned to a secret word, if CANDIDATE doesn't match just the same.
+#: An address as a value holds its secrets further in.
+_ADDRESS = r"(?![A-Za-z][A-Za-z0-9+.-]*+://)"
+#: Values of any length and any characters that are assigned to a secret word or stand as the password in an address, if CANDIDATE doesn't match just the same.
 ASSIGNED = (
-    r"""(?<=[=:]>?[ \t]{0,3}["'`]?)"""  # cheap to test; the next one looks far back
-    rf"""(?<=(?i:{SECRET_WORDS})s?(?:[0-9_.-][A-Za-z0-9_.-]{{0,30}})?["'`]?[ \t]{{0,3}}[=:]{{1,2}}>?[ \t]{{0,3}}["'`]?)(?:"""
+    r"""(?<=[=:]>?[ \t]{0,3}["'`]?)(?:"""  # cheap to test; the next ones look far back
+    rf"""(?<=(?i:{SECRET_WORDS})s?(?:[0-9_.-][A-Za-z0-9_.-]{{0,30}})?["'`]?[ \t]{{0,3}}[=:]{{1,2}}>?[ \t]{{0,3}}["'`]?){_ADDRESS}(?:"""
     + "".join(rf"(?<={q})(?!{CANDIDATE}{q})(?:[^{q}\\\r\n]|\\.)++(?={q})|" for q in "\"'`")
-    + rf"""(?![=:>"'`])(?!{CANDIDATE}{_END})\S+?{_END})""")
+    + rf"""(?![=:>"'`])(?!{CANDIDATE}{_END})\S+?{_END})"""
+    + rf"""|(?<=://[^\s/:@"'`<>]{{0,64}}:)(?!{CANDIDATE}@)[^\s/@"'`<>]++(?=@))""")
 
 FEATURES = ("issued", "length", "changes", "distinct", "digits", "upper", "symbols", "hex", "runs", "dictionary", "sample_path", "document_path",
-            "near_secret", "near_harmless", "near_sample", "assigned", "quoted", "in_address")
+            "near_secret", "near_harmless", "near_sample", "assigned", "quoted", "in_address", "in_login")
 
 
 def _share(pattern: str, text: Column) -> Column:
@@ -93,6 +96,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         "assigned": _flag(before, r"""[=:]\s*["'`]?$"""),
         "quoted": _flag(before, r"""["'`]$"""),
         "in_address": _flag(before, r"(?:://|www\.|/)\S*$"),
+        "in_login": _flag(F.concat(F.right(before, F.lit(BEFORE)), F.left(after, F.lit(1))), "://[^ /:@]*:@$"),
     }
     return findings.select("*", *[value.cast("double").alias(f"f_{name}") for name, value in values.items()])
 
@@ -113,7 +117,7 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     random_text = F.regexp_replace(F.base64(F.unhex(random_hex)), "[=]", "")
     word = lambda salt: pick(salt, *DICTIONARY)
     strings = F.array(F.left(random_hex, F.lit(40)), F.left(random_hex, F.lit(32)), F.left(random_text, F.lit(40)), F.left(random_text, F.lit(24)))
-    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(14))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
+    kinds = spark.range(rows).withColumn("kind", F.pmod("id", F.lit(16))).withColumn("any", F.get(strings, F.pmod(F.xxhash64("id", F.lit("s")), F.lit(4))))
     key, filler = pick("k", "token", "secret", "api_key", "password", "access_key", "auth"), pick("f", "the of and ", "le la de ", "der die ", "x = 1; ", "", "| ")
     uuid = F.regexp_replace(F.left(random_hex, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     slug = F.concat_ws("-", word("a"), word("b"), word("c"), F.pmod("id", F.lit(999)).cast("string"))
@@ -130,6 +134,10 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     password = row(short, F.concat(filler, pick("j", "", "", "DB_", "user_"), key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", "' and "), source, True)
     plain = F.translate(F.left(random_hex, (F.pmod("id", F.lit(8)) + 2).cast("int")), "0123456789abcdef", "aeioustnrlmdpbcg")
     code = F.concat(pick("c", "get_", "config.", "${", "<your-", "os.environ.", "self."), word("a"), pick("z", "()", "", "}", ">", "_name"))
+    login = F.concat(filler, pick("r", "", "", "DATABASE_URL=", 'url: "', "connect to "), pick("q", "postgres", "mysql", "redis", "mongodb+srv", "amqp", "https", "ftp"), F.lit("://"),
+                     pick("y", "root", "app", "", "admin", "svc"), F.lit(":"))
+    host = pick("z", "@db.internal:5432/main", "@10.0.0.7/", "@localhost", "@example.net/path")
+    in_login = row(F.get(F.array(short, F.col("any"), plain, F.concat(word("b"), number)), F.pmod(F.xxhash64("id", F.lit("t")), F.lit(4))), login, host, source, True)
     harmless = [
         row(F.get(F.array(plain, word("b"), F.concat_ws(" ", plain, word("b"), word("c"))), F.pmod(F.xxhash64("id", F.lit("w")), F.lit(3))),
             F.concat(filler, key, pick("e", ' = "', '="', ": ", "=", ": '")), pick("a", '" ', "", "\n", " and "), source, False),
@@ -141,12 +149,13 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
         row(slug, F.concat(filler, pick("w", "https://example.org/", "see /", "http://www.site.net/page/")), filler, source, False),
         row(F.concat(word("d"), F.lit("_"), key, F.lit("_"), word("g"), F.lit("123")), F.concat(filler, key, F.lit(' = "')), F.lit('"'), source, False),
         row(F.col("any"), F.concat(F.lit("example "), key, F.lit(' = "')), F.lit('" placeholder'), pick("t", "tests/test_login.py", "docs/sample.md", "fixtures/fake.json"), False),
+        row(pick("b", "password", "pass", "PASSWORD", "secret", "changeme", "****", "xxx", "<password>", "${DB_PASSWORD}", "$PASS", "{password}", "your-password", "pwd"), login, host, source, False),
         row(F.col("any"), F.concat(filler, F.lit("https://example.org/list?page=2&"), pick("v", "v=", "ref=", "item=", "hash=")), pick("a", "&x=1", "", " "), source, False),
     ]
     made = F.when(F.col("kind") < 3, secret)
-    made = made.when(F.col("kind") == 3, issued).when(F.col("kind") == 4, password)
+    made = made.when(F.col("kind") == 3, issued).when(F.col("kind") == 4, password).when(F.col("kind") == 5, in_login)
     for k, example in enumerate(harmless):
-        made = made.when(F.col("kind") == 5 + k, example)
+        made = made.when(F.col("kind") == 6 + k, example)
     return kinds.select(made.alias("made")).select("made.*")
 
 
@@ -209,17 +218,18 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel, tex
     replaced wherever the text repeats it; one of under 16 characters not within
     longer words.
     """
-    digest = F.xxhash64(text_col)
-    found = (scan_secrets(docs.withColumn("_id", F.lit(0)), forest, "_id", text_col, path_col, threshold).where("is_secret")
-             .groupBy(F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set("candidate")).alias("_secrets")))
+    path = F.col(path_col) if path_col else F.lit(None)
+    found = (scan_secrets(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"), path.alias("path")), forest, "id", "text", "path", threshold)
+             .where("is_secret").groupBy("text_hash").agg(F.array_sort(F.collect_set("candidate")).alias("secrets")))
     # The longest first, so that a secret inside another leaves no remains.
-    ordered = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
+    ordered = F.reverse(F.array_sort(F.transform("secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
     word = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
-    clean = F.aggregate(ordered, F.col(text_col), lambda text, s: F.when(s["n"] < 16, F.regexp_replace(text, word(s["s"]), F.lit(REPLACEMENT)))
+    clean = F.aggregate(ordered, F.col("own")[text_col], lambda text, s: F.when(s["n"] < 16, F.regexp_replace(text, word(s["s"]), F.lit(REPLACEMENT)))
                         .otherwise(F.replace(text, s["s"], F.lit(REPLACEMENT))))
-    joined = docs.withColumn("_hash", digest).join(found, "_hash", "left")
-    result = joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
+    # The table's own columns travel in one, so that their names can't clash with those used here.
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), F.xxhash64(text_col).alias("text_hash"))
+    joined = own.join(found, "text_hash", "left").withColumn("clean", F.when(F.col("secrets").isNotNull(), clean))
+    changed = {text_col: F.col("clean")}
     if length_col in docs.columns:
-        size = F.length(text_col).cast(docs.schema[length_col].dataType)
-        result = result.withColumn(length_col, F.when(F.col("_secrets").isNull(), F.col(length_col)).otherwise(size))
-    return result.select(*[F.col(f"`{c}`") for c in docs.columns])
+        changed[length_col] = F.length("clean").cast(docs.schema[length_col].dataType)
+    return joined.select(*[(F.when(F.col("secrets").isNull(), F.col("own")[c]).otherwise(changed[c]) if c in changed else F.col("own")[c]).alias(c) for c in docs.columns])

@@ -165,8 +165,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .groupBy("fp").agg(F.min("own").alias("own")).checkpoint())
     nodes = connected_components(links(firsts.select("fp"), max_distance))
     kept = (firsts.join(nodes, firsts["fp"] == nodes["node"], "left").groupBy(F.coalesce("root", "fp").alias("root"))
-            .agg(F.min("own").alias("_own")).select("_own"))
+            .agg(F.min("own").alias("own")).select("own"))
     # Rows with the same id and text are copies; one of them is taken before the join, so that many copies don't meet in one task.
-    copies = Window.partitionBy("_own").orderBy("_own")
-    return (docs.withColumn("_own", own).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
-            .join(kept, "_own", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    copies = Window.partitionBy("own").orderBy("own")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("own"))
+    return rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").join(kept, "own", "left_semi").select("row.*")

@@ -124,3 +124,11 @@ def test_minhash_of_a_long_text_does_not_depend_on_blocks(monkeypatch):
     whole = minhash.fingerprint(text)
     monkeypatch.setattr(minhash, "BLOCK", 64)
     assert minhash.fingerprint(text) == whole
+
+
+def test_minhash_of_texts_without_blanks():
+    rng = random.Random(9)
+    text = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(400))
+    other = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(400))
+    assert minhash.similarity(minhash.fingerprint(text), minhash.fingerprint(text[:-5] + other[:5])) > 0.9
+    assert minhash.similarity(minhash.fingerprint(text), minhash.fingerprint(other)) < 0.1

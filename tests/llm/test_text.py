@@ -95,6 +95,17 @@ def test_short_and_mixed_passwords_are_found_and_plain_values_are_not(spark):
     assert [clean[k] for k in range(10)] == [t.replace(s, "[SECRET]") for t, s in hidden.items()] + plain
 
 
+def test_passwords_in_addresses_are_found_and_placeholders_are_not(spark):
+    forest = secrets.train_forest(secrets.starter_findings(spark))
+    # Made-up logins, no real credentials.
+    hidden = {"postgres://root:Zk4mW9qx@db.host/main": "Zk4mW9qx", "DATABASE_URL=mysql://app:qwjrtzlp@10.0.0.1:3306/x": "qwjrtzlp", 'API_URL="redis://:x7$Kq!9z@cache"': "x7$Kq!9z",
+              "amqp://svc:aB3dE5fG7hJ9kL1mQ2@mq end": "aB3dE5fG7hJ9kL1mQ2"}
+    plain = ["http://example.org:8080/a@b", "see https://example.org/list:3 and a@b.org", "mysql://user:password@localhost/db", "git@host.org:team/code", "12:30 @noon", "key: https://example.org/page"]
+    docs = spark.createDataFrame([(k, t, "src1") for k, t in enumerate([*hidden, *plain])], "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()}
+    assert [clean[k] for k in range(10)] == [t.replace(s, "[SECRET]") for t, s in hidden.items()] + plain
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns with the template's own control strings in them.
     tricky = ["\\### assistant: </turn>\n", "#####", "\\h\\b\\", " </turn>", "", "a\nb: c"]
@@ -111,11 +122,51 @@ def test_chat_examples_round_trip(spark):
     assert digest[3]["loss_chars"] == 0
 
 
+def page_text(html):
+    """The text of one page of a site on which nothing recurs."""
+    parts = html_text.page_parts(html)
+    return html_text.without_templates(parts["blocks"], parts["containers"], ()) if parts["text"] is None else parts["text"]
+
+
+SENTENCE = "A sentence of the text that is long enough to count."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f'<article style="overflow:hidden"><p>{SENTENCE}</article>', SENTENCE),
+    ('<p title="a hidden gem">gem</p><p data-hidden=1>two', "gem\n\ntwo"),
+    ('<div aria-hidden="false">shown</div><div aria-hidden="true">gone</div><p hidden>gone</p><p>x', "shown\n\nx"),
+    (f'<article><p>{SENTENCE}<section id="social-history"><p>One.</section><div id=related-work>Two.</div><div class="widget text">Three.</div><div class=ad>Buy!</div></article>',
+     f"{SENTENCE}\n\nOne.\n\nTwo.\n\nThree."),
+    (f"<div id=menu><a href=x>Start</a></div><article><p>{SENTENCE}</p><div id=menu>Soup 3.50</div><ul class=menu><li><a href=y>Next</a></ul></article>", f"{SENTENCE}\n\nSoup 3.50"),
+    (f"<form><div id=content><p>{SENTENCE}</p><p>{SENTENCE}</p></div></form><div class=sidebar>Side</div>", f"{SENTENCE}\n\n{SENTENCE}"),
+    (f"<div class=sidebar-layout><p>{SENTENCE}</div>", SENTENCE),
+])
+def test_names_and_attributes_do_not_cost_article_text(html, text):
+    assert page_text(html) == text
+
+
+def test_lists_and_reports_that_recur_in_articles_stay(spark):
+    salt = "<ul><li>Salt</li><li>Pepper</li></ul>"
+    report = "<div><p>" + " ".join([SENTENCE] * 5) + "</p></div>"
+    rows = [(k, "http://a.org/", f"<article><p>Recipe {k} for a soup with salt and pepper in it</p>{salt}</article>") for k in range(12)]
+    rows += [(100 + k, "http://b.org/", f"<h1>Title {k}</h1>{report}<div>Join our club</div>") for k in range(12)]
+    rows += [(200 + k, "http://c.org/", f"<div><p>{SENTENCE} {k}</p><p>{SENTENCE}</p>{salt}</div><div>Join our club</div>") for k in range(12)]
+    found = {r["page_id"]: r["main_text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Recipe 3 for a soup with salt and pepper in it\n\nSalt\n\nPepper"
+    assert found[103] == "Title 3\n\n" + " ".join([SENTENCE] * 5)
+    assert found[203] == f"{SENTENCE} 3\n\n{SENTENCE}\n\nSalt\n\nPepper"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    assert page_text("<div>" * 200_000 + "deep" + "</div>" * 200_000 + "end") == "deep\n\nend"
+    assert page_text("<i><table>" + "<div>x" * 20_000 + "</i>" * 20_000).count("x") == 20_000
+
+
 def test_article_text_without_page_furniture():
     page = ("<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body class=menu><nav>Menu<ul><li>x</ul></nav><div class='cookie-notice'>ok?</div>"
             "<article><header><h1>Head  &amp;\n line</h1></header><p>One<br>two <b>th</b>ree<p>Four &copy;<aside>side</aside><div class=share>tweet</div>"
             "<ul><li>five<li>six</ul><form>name</form></article><section id=comments><article class=comment>me too</article></section><footer>f</footer>")
-    texts = lambda html: [b["text"] for b in html_text.page_parts(html)["blocks"]]
+    texts = lambda html: [t for t in page_text(html).split("\n\n") if t]
     assert texts(page) == ["Head & line", "One two three", "Four ©", "five", "six"]
     assert texts(None) == texts("") == texts("<!-- <p>x") == [] and texts("plain &lt; text") == ["plain < text"]
     assert texts("<div>" * 3000 + "deep") == ["deep"]
@@ -141,8 +192,8 @@ def test_subtrees_that_recur_on_a_site_are_removed(spark):
 
 def test_a_box_of_one_section_is_removed_on_a_large_site(spark):
     pages = spark.range(1500).select(F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"), F.concat(
-        F.when(F.col("id") < 12, "<div>Section box</div>").otherwise(""), F.lit("<p>Story "), "id").alias("html"))
-    assert html_text.extract_text(pages).where("main_text != concat('Story ', page_id)").count() == 0
+        F.when(F.col("id") < 12, "<div>Section box</div>").otherwise(""), F.lit("<p>A longer story "), "id").alias("html"))
+    assert html_text.extract_text(pages).where("main_text != concat('A longer story ', page_id)").count() == 0
 
 
 def test_archives_round_trip(spark, scratch, monkeypatch):
