@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,89 +103,11 @@ def _as_date(d: dt.date | str) -> dt.date:
 AS_OF_COLUMN = "as_of_date"
 
 
-def _as_of_parts(as_of: dt.date | str | None) -> tuple[Column, list[str], dt.date | None]:
-    """D as a literal for one date, or as the ``as_of_date`` column for many dates."""
-    if as_of is None or as_of == AS_OF_COLUMN:
-        return F.col(AS_OF_COLUMN), ["user_id", AS_OF_COLUMN], None
-    d = _as_date(as_of)
-    return F.lit(d), ["user_id"], d
-
-
-def _in_window(d: Column, lit_d: dt.date | None, n: int | None) -> Column:
+def _in_window(d: dt.date, n: int | None) -> Column:
     """``biz_date`` inside the closed range [D-(n-1), D]; empty for n <= 0 or NULL."""
     if n is None or n <= 0:
         return F.lit(False)
-    if lit_d is not None:
-        return F.col("biz_date").between(F.lit(lit_d - dt.timedelta(days=n - 1)), F.lit(lit_d))
-    return F.col("biz_date").between(F.date_sub(d, n - 1), d)
-
-
-def explode_dates(df: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Repeat every row once per as-of date, as an ``as_of_date`` column (no join)."""
-    arr = F.array(*[F.lit(x) for x in sorted(set(dates))])
-    return df.withColumn(AS_OF_COLUMN, F.explode(arr))
-
-
-def longest_window(s: Settings) -> int:
-    return max(1, *(getattr(s, w) or 0 for w in ("bet_s", "bet_l", "wd_s", "wd_l", "p_s", "p_l", "pf_s", "pf_l")))
-
-
-def range_profile(profile: DataFrame, s: Settings, dates: list[dt.date]) -> DataFrame:
-    """Profile rows repeated for many as-of dates, with only as many rows as the dates need.
-
-    * Rows inside the range or its trailing windows are repeated for every
-      as-of date on or after their day (``filter`` on a literal date array).
-    * Older rows lie outside every window of every date and only feed the
-      last-activity days and lifetime sums, so each player's older rows are
-      first compacted to at most four rows (last bet day, last paid deposit day
-      with the lifetime paid sums, last attempt day with the attempt count,
-      last paid withdrawal day) and those are repeated for every date.
-    * One zero row per profiled player and date keeps every player present,
-      which is what undated and future rows contribute.
-
-    ``profile_summary(range_profile(...), s, "as_of_date")`` equals the
-    summary of each date computed on its own.
-    """
-    wanted = sorted(set(dates))
-    first, last = wanted[0], wanted[-1]
-    cutoff = first - dt.timedelta(days=longest_window(s) - 1)
-    arr = F.array(*[F.lit(x) for x in wanted])
-    zeros = {name: (F.lit(0.0) if kind == "money" else F.lit(0).cast("bigint")) for name, kind in MEASURES}
-
-    def shaped(date_col: Column, values: dict[str, Column]) -> list[Column]:
-        return [F.col("user_id"), date_col.alias("biz_date"),
-                *[values.get(n, zeros[n]).alias(n) for n, _ in MEASURES]]
-
-    recent = profile.where(F.col("biz_date").between(F.lit(cutoff), F.lit(last))).withColumn(
-        AS_OF_COLUMN, F.explode(F.filter(arr, lambda d: d >= F.col("biz_date"))))
-
-    older = profile.where(F.col("biz_date") < F.lit(cutoff))
-    old = older.groupBy("user_id").agg(
-        F.max(F.when(F.col("bet_cnt") > 0, F.col("biz_date"))).alias("_bet_day"),
-        F.max(F.when(F.col("recharge_cnt_success") > 0, F.col("biz_date"))).alias("_paid_day"),
-        F.max(F.when(F.col("recharge_cnt_total") > 0, F.col("biz_date"))).alias("_try_day"),
-        F.max(F.when(F.col("withdraw_cnt_success") > 0, F.col("biz_date"))).alias("_wd_day"),
-        F.sum("recharge_cnt_success").alias("_paid_n"),
-        from_micros(F.sum(to_micros(F.col("recharge_amt_success")))).alias("_paid_amt"),
-        F.sum("recharge_cnt_total").alias("_try_n"),
-    )
-    compact = (
-        old.where(F.col("_bet_day").isNotNull()).select(*shaped(F.col("_bet_day"), {"bet_cnt": F.lit(1).cast("bigint")}))
-        .unionByName(old.where(F.col("_paid_day").isNotNull()).select(*shaped(F.col("_paid_day"), {
-            "recharge_cnt_success": F.col("_paid_n").cast("bigint"), "recharge_amt_success": F.col("_paid_amt")})))
-        .unionByName(old.where(F.col("_try_day").isNotNull()).select(*shaped(F.col("_try_day"), {
-            "recharge_cnt_total": F.col("_try_n").cast("bigint")})))
-        .unionByName(old.where(F.col("_wd_day").isNotNull()).select(*shaped(F.col("_wd_day"), {
-            "withdraw_cnt_success": F.lit(1).cast("bigint")})))
-        .withColumn(AS_OF_COLUMN, F.explode(arr))
-    )
-    present = (
-        profile.select("user_id").distinct()
-        .select(*shaped(F.lit(None).cast("date"), {}))
-        .withColumn(AS_OF_COLUMN, F.explode(arr))
-    )
-    cols = ["user_id", "biz_date", *[n for n, _ in MEASURES], AS_OF_COLUMN]
-    return recent.select(*cols).unionByName(compact.select(*cols)).unionByName(present.select(*cols))
+    return F.col("biz_date").between(F.lit(d - dt.timedelta(days=n - 1)), F.lit(d))
 
 
 def _wsum(measure: str, window: Column, money: bool) -> Column:
@@ -238,13 +160,11 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
     Columns: last activity days (<= D), the 21 window sums, lifetime paid
     deposits up to D with an attempt flag, and the fifteen day-D measures
     (NULL when the player has no row for D). One aggregate, one shuffle.
-    With ``as_of="as_of_date"`` the profile carries one copy of each row per
-    as-of date (see ``explode_dates``) and the result has one row per player
-    and date, so a range of dates is still a single aggregate.
+    :func:`profile_runs` gives the same for many dates.
     """
-    d, group, lit_d = _as_of_parts(as_of)
-    upto = F.col("biz_date") <= d
-    on_d = F.col("biz_date") == d
+    d = _as_date(as_of)
+    upto = F.col("biz_date") <= F.lit(d)
+    on_d = F.col("biz_date") == F.lit(d)
     aggs = [
         F.max(F.when(upto & (F.col("bet_cnt") > 0), F.col("biz_date"))).alias("last_bet_day"),
         F.max(F.when(upto & (F.col("recharge_cnt_success") > 0), F.col("biz_date"))).alias("last_recharge_day"),
@@ -252,7 +172,7 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
         F.max(F.when(upto & (F.col("withdraw_cnt_success") > 0), F.col("biz_date"))).alias("last_withdraw_day"),
     ]
     for name, measure, window in WINDOW_SUMS:
-        aggs.append(_wsum(measure, _in_window(d, lit_d, getattr(s, window)), measure in _MONEY).alias(name))
+        aggs.append(_wsum(measure, _in_window(d, getattr(s, window)), measure in _MONEY).alias(name))
     aggs += [
         (F.sum(F.when(upto, F.col("recharge_cnt_total")).otherwise(F.lit(0))) > 0).alias("has_attempt"),
         _wsum("recharge_cnt_success", upto, False).alias("total_recharge_count"),
@@ -260,7 +180,66 @@ def profile_summary(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
     ]
     for name, _ in MEASURES:
         aggs.append(F.max(F.when(on_d, F.col(name))).alias(f"day_{name}"))
-    return profile.groupBy(*group).agg(*aggs)
+    return profile.groupBy("user_id").agg(*aggs)
+
+
+def _windows(s: Settings) -> list[int]:
+    """The distinct lengths of the trailing windows in days."""
+    return sorted({n for _, _, w in WINDOW_SUMS if (n := getattr(s, w)) and n > 0})
+
+
+def profile_runs(profile: DataFrame, s: Settings, dates: list[dt.date]) -> DataFrame:
+    """The summaries of :func:`profile_summary` for many as-of dates, from running totals.
+
+    A profile row enters every window on its own day and leaves a window of n days
+    n days later. The totals of what enters less what leaves, run up to an as-of date,
+    are that date's window sums. So a row counts once for each window length and not
+    once for each date, and work grows with the rows and dates, not with their product.
+
+    One row for each player and run of dates between two changes: ``run`` lists the
+    as-of dates, ``changed`` is the first of them, the only one for which the day
+    measures hold. Every player of the profile has all dates, as undated and later rows
+    also make a player known.
+    """
+    wanted = sorted(set(dates))
+    first, last = wanted[0], wanted[-1]
+    # For each calendar day the place of the first as-of date on or after it.
+    places, place = [], 0
+    for day in range((last - first).days + 1):
+        place += wanted[place] < first + dt.timedelta(days=day)
+        places.append(place)
+    day = F.col("biz_date")
+    at = lambda d: F.when(d.isNotNull(), F.get(F.array(*map(F.lit, places)), F.greatest(F.datediff(d, F.lit(first)), F.lit(0))))
+    event = lambda where, leaves: F.struct(where.alias("at"), F.lit(leaves).alias("leaves"))
+    # 0 enters, n leaves the windows of n days, and -1 only makes the player known.
+    events = F.filter(F.array(event(F.lit(0), -1), event(at(day), 0), *[event(at(F.date_add(day, n)), n) for n in _windows(s)]),
+                      lambda e: e["at"].isNotNull() & ((e["leaves"] <= 0) | (F.date_add(day, e["leaves"]) > F.lit(first))))
+    rows = profile.select("*", F.explode(events).alias("event")).select("*", "event.*")
+    enters = F.col("leaves") == 0
+
+    def total(measure: str, n: int | None) -> Column:
+        """What enters less what leaves the windows of ``n`` days; without ``n`` nothing leaves."""
+        x = to_micros(F.col(measure)) if measure in _MONEY else F.col(measure)
+        if n is None:
+            return F.sum(F.when(enters, x).otherwise(0))
+        return F.sum(F.when(enters & (F.date_add(day, n) > F.lit(first)), x).when(F.col("leaves") == n, -x).otherwise(0))
+
+    sums = {name: (measure, max(getattr(s, window) or 0, 0)) for name, measure, window in WINDOW_SUMS}
+    sums |= {"attempts": ("recharge_cnt_total", None), "total_recharge_count": ("recharge_cnt_success", None), "total_recharge_amount": ("recharge_amt_success", None)}
+    lasts = {"last_bet_day": "bet_cnt", "last_recharge_day": "recharge_cnt_success", "last_recharge_attempt_day": "recharge_cnt_total", "last_withdraw_day": "withdraw_cnt_success"}
+    changes = rows.groupBy("user_id", "at").agg(
+        *[(F.lit(0) if n == 0 else total(measure, n)).alias(name) for name, (measure, n) in sums.items()],
+        *[F.max(F.when(enters & (F.col(measure) > 0), day)).alias(name) for name, measure in lasts.items()],
+        *[F.max(F.when(enters & (day == F.get(F.array(*map(F.lit, wanted)), "at")), F.col(name))).alias(f"day_{name}") for name, _ in MEASURES])
+    order = Window.partitionBy("user_id").orderBy("at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = F.slice(F.array(*map(F.lit, wanted)), F.col("at") + 1, F.coalesce(F.lead("at").over(order), F.lit(len(wanted))) - F.col("at"))
+    running = {name: F.sum(name).over(so_far) for name in sums}
+    return changes.select(
+        "user_id", run.alias("run"), F.get(F.array(*map(F.lit, wanted)), "at").alias("changed"),
+        *[F.max(name).over(so_far).alias(name) for name in lasts],
+        *[(from_micros(value) if sums[name][0] in _MONEY else value.cast("bigint")).alias(name) for name, value in running.items() if name != "attempts"],
+        (running["attempts"] > 0).alias("has_attempt"), *[f"day_{name}" for name, _ in MEASURES])
 
 
 def feature_columns(s: Settings) -> list[Column]:
@@ -311,40 +290,51 @@ def user_cumulative(profile: DataFrame, s: Settings, as_of: dt.date | str) -> Da
     )
 
 
-def user_frame(fact_user: DataFrame, summary: DataFrame, s: Settings, as_of: dt.date | str) -> DataFrame:
-    """Known players joined to their profile summary and features: the label inputs and more.
+_DAYS = ("last_bet_day", "last_recharge_day", "last_recharge_attempt_day", "last_withdraw_day")
+_DAY_MEASURES = tuple(f"day_{m}" for m, _ in MEASURES)
 
-    ``fact_user`` and the summary are both keyed by ``user_id`` (plus
-    ``as_of_date`` for many dates, with ``fact_user`` exploded likewise); the left join
-    keeps every known player, and players seen only in activity are dropped.
-    ``cum_recharge_*`` are the lifetime figures as reported (NULL without a
-    dated attempt), ``total_recharge_*`` the ones the labels read (0 then).
-    """
-    d, group, _ = _as_of_parts(as_of)
-    days = ["last_bet_day", "last_recharge_day", "last_recharge_attempt_day", "last_withdraw_day"]
-    day_measures = [f"day_{m}" for m, _ in MEASURES]
-    summ = summary.select(
-        *group, *days, *day_measures,
+
+def _known(summary: DataFrame, s: Settings, *more: str) -> DataFrame:
+    """What a player's frame takes from the summary."""
+    return summary.select(
+        "user_id", *more, *_DAYS, *_DAY_MEASURES,
         F.when(F.col("has_attempt"), F.col("total_recharge_count")).alias("cum_recharge_count"),
         F.when(F.col("has_attempt"), F.col("total_recharge_amount")).alias("cum_recharge_amount"),
-        *feature_columns(s),
-    )
-    joined = fact_user.join(summ, on=group, how="left")
+        *feature_columns(s))
+
+
+def _frame(joined: DataFrame, attributes: list[str], d: Column, day_measures: list[Column]) -> DataFrame:
     reg_gap = day_gap(F.to_date("register_time"), d)
     total_amt = F.coalesce(F.col("cum_recharge_amount"), F.lit(0.0))
     return joined.select(
-        *[F.col(c) for c in fact_user.columns if c != AS_OF_COLUMN],
-        d.alias(AS_OF_COLUMN),
-        *days, *day_measures, "cum_recharge_count", "cum_recharge_amount",
+        *attributes, d.alias(AS_OF_COLUMN), *_DAYS, *day_measures, "cum_recharge_count", "cum_recharge_amount",
         day_gap("last_bet_day", d).alias("b_gap"),
         day_gap("last_recharge_day", d).alias("r_gap"),
         reg_gap.alias("reg_gap"),
         F.coalesce(F.col("cum_recharge_count"), F.lit(0).cast("bigint")).alias("total_recharge_count"),
         total_amt.alias("total_recharge_amount"),
-        (total_amt / F.greatest(F.coalesce(reg_gap, F.lit(0)) + 1, F.lit(1)).cast("double"))
-        .alias("avg_recharge_per_day"),
-        *FEATURE_NAMES,
-    )
+        (total_amt / F.greatest(F.coalesce(reg_gap, F.lit(0)) + 1, F.lit(1)).cast("double")).alias("avg_recharge_per_day"),
+        *FEATURE_NAMES)
+
+
+def user_frame(fact_user: DataFrame, summary: DataFrame, s: Settings, as_of: dt.date | str) -> DataFrame:
+    """Known players joined to their profile summary and features: the label inputs and more.
+
+    The left join keeps every known player, and players seen only in activity
+    are dropped. ``cum_recharge_*`` are the lifetime figures as reported (NULL
+    without a dated attempt), ``total_recharge_*`` the ones the labels read (0 then).
+    """
+    joined = fact_user.join(_known(summary, s), "user_id", "left")
+    return _frame(joined, fact_user.columns, F.lit(_as_date(as_of)), [F.col(m) for m in _DAY_MEASURES])
+
+
+def range_frame(fact_user: DataFrame, runs: DataFrame, s: Settings, dates: list[dt.date]) -> DataFrame:
+    """:func:`user_frame` for every as-of date, from :func:`profile_runs`. Rows are repeated per date after the join, so no date's rows are shuffled."""
+    joined = fact_user.join(_known(runs, s, "run", "changed"), "user_id", "left")
+    everyone = F.array(*map(F.lit, sorted(set(dates))))
+    dated = joined.withColumn(AS_OF_COLUMN, F.explode(F.coalesce("run", everyone)))
+    on_day = F.col(AS_OF_COLUMN) == F.col("changed")
+    return _frame(dated, fact_user.columns, F.col(AS_OF_COLUMN), [F.when(on_day, F.col(m)).alias(m) for m in _DAY_MEASURES])
 
 
 def user_last_activity(frame: DataFrame) -> DataFrame:

@@ -126,13 +126,7 @@ class AsOfModel:
 
 
 class DateRangeModel(AsOfModel):
-    """Features, labels and overview for many as-of dates in one plan.
-
-    Profile rows are repeated per date only as far as each date needs them
-    (``features.range_profile``), player rows once per date, and the summary is
-    grouped by ``(user_id, as_of_date)``: one aggregate and one join for the
-    whole range instead of one job per date.
-    """
+    """Features, labels and overview for many as-of dates in one plan, from each player's running totals (``features.profile_runs``)."""
 
     def __init__(self, fact_user: DataFrame, profile: DataFrame, settings: ft.Settings, dates: list[dt.date]):
         super().__init__(fact_user, profile, settings, max(dates))
@@ -144,13 +138,11 @@ class DateRangeModel(AsOfModel):
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ft.profile_summary(ft.range_profile(self.profile, self.settings, self.dates), self.settings,
-                                  ft.AS_OF_COLUMN)
+        return ft.profile_runs(self.profile, self.settings, self.dates)
 
     @cached_property
     def frame(self) -> DataFrame:
-        users = ft.explode_dates(self.fact_user, self.dates)
-        return ft.user_frame(users, self.summary, self.settings, ft.AS_OF_COLUMN)
+        return ft.range_frame(self.fact_user, self.summary, self.settings, self.dates)
 
 
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
