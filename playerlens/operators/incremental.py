@@ -164,14 +164,10 @@ def profile_for(facts: FactSet, pairs: DataFrame | None = None) -> DataFrame:
     return pf.user_profile_daily(*parts)
 
 
-def refresh_profile(old_profile: DataFrame, facts: FactSet, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new profile, new rows of the touched dates): affected pairs recomputed, others kept."""
-    fresh = profile_for(facts, pairs)
+def refresh_profile(old_profile: DataFrame, facts: FactSet, pairs: DataFrame) -> DataFrame:
+    """The profile with the affected pairs computed anew from ``facts`` and all others kept."""
     kept = old_profile.join(pairs, _null_safe(old_profile, pairs, PAIR), "left_anti")
-    profile = kept.unionByName(fresh.select(*old_profile.columns))
-    dates = pairs.select("biz_date").distinct()
-    touched_dates = profile.join(dates, profile["biz_date"].eqNullSafe(dates["biz_date"]), "left_semi")
-    return profile, touched_dates
+    return kept.unionByName(profile_for(facts, pairs).select(*old_profile.columns))
 
 
 def profile_changes(old_profile: DataFrame, new_profile: DataFrame, pairs: DataFrame) -> DataFrame:

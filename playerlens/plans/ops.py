@@ -190,7 +190,7 @@ def id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.order_status_history(load_mart(spark, data_dir).stage_recharge, fx.recharge_order())
+    return an.order_status_history(load_mart(spark, data_dir).stage_recharge, fx.recharge_versions())
 
 
 def referral_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,49 +218,62 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 REWRITTEN = "_rewritten"
 
 
+#: Marks a version that holds every partition, so readers need no older one.
+COMPLETE = "_COMPLETE"
+#: A table is written whole again after so many versions with some of its partitions.
+COMPACT_AFTER = 100
+
+
 def write_partitions(df: DataFrame, table: str, col: str, rewritten: DataFrame | None = None) -> str:
-    """Write the full content of some partitions as a new version.
+    """Write the full content of some partitions as a new version, or without ``rewritten`` of all.
 
     Readers take each partition from the newest version that holds it, so a
     job that changed a few dates writes only those dates. ``rewritten`` lists the
     values of ``col`` that this version replaces, also those left without rows.
     """
-    rows = df.withColumn(REWRITTEN, F.lit(None).cast("boolean"))
-    if rewritten is not None:
-        rows = rows.unionByName(rewritten.select(col, F.lit(True).alias(REWRITTEN)).distinct(), allowMissingColumns=True)
-    return write_version(rows, table, [col])
+    if rewritten is None:
+        path = write_version(df.withColumn(REWRITTEN, F.lit(None).cast("boolean")), table, [col])
+        write_text(df.sparkSession, os.path.join(path, COMPLETE), "")
+        return path
+    marks = rewritten.select(col, F.lit(True).alias(REWRITTEN)).distinct()
+    return write_version(df.withColumn(REWRITTEN, F.lit(None).cast("boolean")).unionByName(marks, allowMissingColumns=True), table, [col])
+
+
+def _live_versions(spark: SparkSession, table: str) -> list[str]:
+    """Committed versions from the newest back to the newest complete one."""
+    found = []
+    for v in sorted((d for d in _list_dirs(spark, table) if d.startswith("v=")), reverse=True):
+        path = os.path.join(table, v)
+        if _committed(spark, path):
+            found.append(path)
+            if exists(spark, os.path.join(path, COMPLETE)):
+                break
+    return found
+
 
+def compact_partitions(df: DataFrame, table: str, col: str, after: int = COMPACT_AFTER) -> bool:
+    """Write ``df``, the table's current content, as one complete version if readers have to look through more than ``after`` versions."""
+    due = len(_live_versions(df.sparkSession, table)) > after
+    if due:
+        write_partitions(df, table, col)
+    return due
 
-def _partition_paths(spark: SparkSession, table: str, col: str) -> dict[str, list[str]]:
-    """Newest committed version folder per partition, grouped by version."""
+
+def read_partitions(spark: SparkSession, table: str, col: str, schema, columns: list[str], values: list | None = None) -> DataFrame:
+    """The current content of a partition-versioned table, or of its partitions ``values``. One scan, whatever the number of versions."""
     chosen: dict[str, str] = {}
-    versions = sorted((d for d in _list_dirs(spark, table) if d.startswith("v=")), reverse=True)
-    for v in versions:
-        vpath = os.path.join(table, v)
-        if not _committed(spark, vpath):
-            continue
-        for part in _list_dirs(spark, vpath):
-            if part.startswith(f"{col}=") and part not in chosen:
-                chosen[part] = vpath
-    grouped: dict[str, list[str]] = {}
-    for part, vpath in chosen.items():
-        grouped.setdefault(vpath, []).append(os.path.join(vpath, part))
-    return grouped
-
-
-def read_partitions(spark: SparkSession, table: str, col: str, schema, columns: list[str]) -> DataFrame:
-    """The current content of a partition-versioned table."""
-    frames = []
-    stored = StructType([*schema.fields, StructField(REWRITTEN, BooleanType())])
-    for vpath, paths in _partition_paths(spark, table, col).items():
-        rows = spark.read.schema(stored).option("basePath", vpath).parquet(*sorted(paths))
-        frames.append(rows.where(F.col(REWRITTEN).isNull()).select(*columns))
-    if not frames:
+    for version in _live_versions(spark, table):
+        for part in _list_dirs(spark, version):
+            if part.startswith(f"{col}="):
+                chosen.setdefault(part, os.path.join(version, part))
+    if values is not None:
+        wanted = {f"{col}={NULL_PARTITION if v is None else v}" for v in values}
+        chosen = {part: path for part, path in chosen.items() if part in wanted}
+    if not chosen:
         return spark.createDataFrame([], schema).select(*columns)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    stored = StructType([*schema.fields, StructField(REWRITTEN, BooleanType()), StructField("v", StringType())])
+    rows = spark.read.schema(stored).option("basePath", table).parquet(*sorted(chosen.values()))
+    return rows.where(F.col(REWRITTEN).isNull()).select(*columns)
 
 
 # -- append-once batches ---------------------------------------------------------

@@ -104,11 +104,11 @@ def test_lookup_modes_choose_the_files(spark):
         ("user_reg_daily", "daily"), ("user_reg_daily", "all"), ("user_login_realtime", "realtime"), ("user_login_realtime", "all")}
 
 
-def test_worklist_is_ranked_by_id_and_cut(spark):
-    ids = spark.createDataFrame([("30",), ("4",), ("200",)], "user_id string")
-    everyone = [(r["rank"], r["user_id"]) for r in ct.worklist_top_k(ids, 0).orderBy("rank").collect()]
-    assert [rank for rank, _ in everyone] == [1, 2, 3] and {user for _, user in everyone} == {"4", "30", "200"}
-    assert [(r["rank"], r["user_id"]) for r in ct.worklist_top_k(ids, 2).orderBy("rank").collect()] == everyone[:2]
+def test_worklist_is_ranked_in_text_order_and_cut(spark):
+    ids = spark.createDataFrame([("30",), ("4",), ("200",), ("é",), ("Z",)], "user_id string").repartition(3)
+    ranked = lambda k: [(r["rank"], r["user_id"]) for r in ct.worklist_top_k(ids, k).orderBy("rank").collect()]
+    assert ranked(0) == list(enumerate(["200", "30", "4", "Z", "é"], 1))
+    assert ranked(2) == [(1, "200"), (2, "30")]
 
 
 def test_directory_lookup(spark):

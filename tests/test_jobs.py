@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from playerlens.operators import referrals as rf
 from playerlens.plans import contacts as pc
@@ -93,6 +94,22 @@ def test_a_correction_rewrites_only_its_dates(spark, scratch):
     assert written == [["biz_date=2026-03-01", "biz_date=2026-03-02"], ["biz_date=2026-03-01"]]
 
 
+def test_many_small_batches_leave_a_short_plan(spark, scratch, monkeypatch):
+    player = lambda n, vip, loaded: {"user_id": str(n), "vip_level": str(vip), "register_time": "2026-03-01 00:00:00", "dt": dt.date(2026, 3, loaded)}
+    raw = exports(spark, users=[player(n, 0, 1) for n in range(2000)] + [player(7, day, day) for day in range(2, 10)])
+    facts, profile = incremental.initial_state(incremental.split_at(raw, dt.date(2026, 3, 1))[0], scratch)
+    monkeypatch.setattr(storage.compact_partitions, "__defaults__", (4,))
+    table = incremental.fact_table(scratch, "users")
+    for day in range(2, 10):
+        delta = raw.where_loaded(F.col("dt") == F.lit(dt.date(2026, 3, day)))
+        before = set(os.listdir(table))
+        facts, profile, _ = incremental.apply_batch(facts, profile, delta, raw.bonuses, raw.ledger, scratch, f"b{day}", ("users",))
+        new = [len([p for p in os.listdir(os.path.join(table, v)) if p.startswith("bucket")]) for v in sorted(set(os.listdir(table)) - before)]
+        assert new[0] == 1 and len(new) == 1 + (day in (5, 9)), "a batch rewrites its own bucket, and every fourth all"
+        assert {r["vip_level"] for r in facts.users.where("user_id = '7'").collect()} == {day} and facts.users.count() == 2000
+    assert facts.users._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_long_referral_chain(spark):
     length = 3000
     chain = spark.range(length).selectExpr("cast(id as string) user_id", "case when id > 0 then cast(id - 1 as string) end parent_user_id")
