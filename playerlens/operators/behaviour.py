@@ -12,9 +12,12 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playerlens.functions.clean import from_micros, to_micros
+from playerlens.operators.features import Settings
+
 LABELS = ("state_4", "lifecycle_tag", "sub_state", "reason_code", "funding_type", "pay_friction_tag", "profit_reason_tag")
 
 #: Days without a bet or paid deposit that make a player silent, and days of activity that a forecast looks back on.
@@ -28,21 +31,66 @@ def _active(profile: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return profile.where(F.col("biz_date").between(F.lit(first), F.lit(last)) & ((F.col("bet_cnt") > 0) | (F.col("recharge_cnt_success") > 0)))
 
 
-def label_accuracy(history: DataFrame, profile: DataFrame, dates: list[dt.date], horizon: int = HORIZON) -> DataFrame:
-    """Per history date and label value: players, and how many bet, paid or did neither in the next ``horizon`` days."""
+def with_outcomes(history: DataFrame, profile: DataFrame, dates: list[dt.date], horizon: int) -> DataFrame:
+    """History rows with ``bet`` and ``paid``: whether the player did so in the ``horizon`` days after the date."""
     after = _active(profile, min(dates) + dt.timedelta(days=1), max(dates) + dt.timedelta(days=horizon)).groupBy("user_id").agg(
         F.collect_set(F.when(F.col("bet_cnt") > 0, F.col("biz_date"))).alias("bet_days"),
         F.collect_set(F.when(F.col("recharge_cnt_success") > 0, F.col("biz_date"))).alias("pay_days"))
     soon = lambda days: F.coalesce(F.exists(days, lambda d: (d > F.col("as_of_date")) & (d <= F.date_add("as_of_date", horizon))), F.lit(False))
+    return history.join(after, "user_id", "left").withColumns({"bet": soon("bet_days"), "paid": soon("pay_days")}).drop("bet_days", "pay_days")
+
+
+def label_accuracy(history: DataFrame, profile: DataFrame, dates: list[dt.date], horizon: int = HORIZON) -> DataFrame:
+    """Per history date and label value: players, and how many bet, paid or did neither in the next ``horizon`` days."""
     labels = F.array(*[F.struct(F.lit(name).alias("label"), F.col(name).alias("value")) for name in LABELS])
-    rows = history.select("user_id", "as_of_date", labels.alias("labels")).join(after, "user_id", "left").select(
-        "as_of_date", soon("bet_days").alias("bet"), soon("pay_days").alias("paid"), F.inline("labels"))
+    rows = with_outcomes(history.select("user_id", "as_of_date", labels.alias("labels")), profile, dates, horizon).select("as_of_date", "bet", "paid", F.inline("labels"))
     silent = F.count_if(~F.col("bet") & ~F.col("paid"))
     return rows.groupBy("as_of_date", "label", "value").agg(
         F.count("*").alias("players"), F.count_if("bet").alias("bettors_after"), F.count_if("paid").alias("payers_after"),
         silent.alias("silent_after"), (silent / F.count("*")).alias("silent_share"))
 
 
+def lost_threshold_tradeoff(history: DataFrame, profile: DataFrame, settings: Settings, dates: list[dt.date], horizon: int = HORIZON, most: int = 60) -> DataFrame:
+    """For each pair of lost thresholds from 1 to ``most`` days: players it flags, how many of them went silent, precision and recall.
+
+    Players are first counted by their two gaps. A pair flags all with gaps at
+    least as long, which running sums over the grid of gaps add up.
+    """
+    cases = with_outcomes(history.where("b_gap is not null and r_gap is not null").select("user_id", "as_of_date", "b_gap", "r_gap"), profile, dates, horizon)
+    healthy = (F.col("b_gap") < settings.stable_b) & (F.col("r_gap") < settings.stable_r)
+    silent = ~F.col("bet") & ~F.col("paid")
+    gap = lambda name: F.greatest(F.lit(0), F.least(F.lit(most), F.col(name))).cast("int")
+    cells = cases.groupBy(gap("b_gap").alias("lost_b"), gap("r_gap").alias("lost_r")).agg(
+        F.count_if(~healthy).alias("flagged"), F.count_if(~healthy & silent).alias("silent"), F.count_if(silent).alias("all_silent"))
+    side = most + 1
+    grid = cells.sparkSession.range(side * side).select(F.floor(F.col("id") / side).cast("int").alias("lost_b"), (F.col("id") % side).cast("int").alias("lost_r"))
+    filled = grid.join(cells, ["lost_b", "lost_r"], "left").fillna(0)
+    total = F.sum("all_silent").over(Window.partitionBy())
+    filled = filled.withColumn("all_silent", total)
+    for fixed, longer in (("lost_r", "lost_b"), ("lost_b", "lost_r")):
+        above = Window.partitionBy(fixed).orderBy(F.desc(longer))
+        filled = filled.withColumns({name: F.sum(name).over(above) for name in ("flagged", "silent")})
+    return filled.where("lost_b > 0 and lost_r > 0").select(
+        "lost_b", "lost_r", "flagged", "silent", F.try_divide("silent", "flagged").alias("precision"), F.try_divide("silent", "all_silent").alias("recall"))
+
+
+def bonus_payback(history: DataFrame, profile: DataFrame, fact_bonus: DataFrame, first: dt.date, last: dt.date, horizon: int = 7) -> DataFrame:
+    """Per bonus type: how many of its claimers deposit in the ``horizon`` days after a claim, against players in the same state who claimed nothing that day.
+
+    ``history`` holds the days before [first, last], so states are those before the claim.
+    """
+    amount = F.sum(to_micros(F.coalesce("bonus_amt_raw", F.lit(0.0))))
+    claims = (fact_bonus.where(F.col("biz_date").between(F.lit(first), F.lit(last))).groupBy("user_id", "biz_date", "bonus_type").agg(amount.alias("amount"))
+              .groupBy("user_id", F.col("biz_date").alias("day")).agg(F.collect_list(F.struct("bonus_type", "amount")).alias("claims")))
+    dated = history.select("user_id", F.date_add("as_of_date", 1).alias("as_of_date"), "state_4")
+    outcomes = with_outcomes(dated, profile, [first, last], horizon).select("user_id", F.col("as_of_date").alias("day"), "state_4", F.col("paid").cast("int").alias("paid"))
+    cases = outcomes.join(claims, ["user_id", "day"], "left")
+    peers = cases.where("claims is null").groupBy("day", "state_4").agg(F.avg("paid").alias("peer_share"))
+    claimed = cases.where("claims is not null").join(peers, ["day", "state_4"]).select("paid", "peer_share", F.inline("claims"))
+    return claimed.groupBy("bonus_type").agg(F.count("*").alias("claims"), from_micros(F.sum("amount")).alias("bonus_amt"),
+                                             F.avg("paid").alias("paid_share"), F.avg("peer_share").alias("peer_share"))
+
+
 def _monday(day: Column) -> Column:
     return F.trunc(day, "week")
 

@@ -1,10 +1,10 @@
-"""Payment channels whose deposits get stuck."""
+"""Payment channels whose deposits get stuck, and the daily business of acquisition channels."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.clean import from_micros, safe_ratio, to_micros
@@ -35,3 +35,26 @@ def pay_channel_friction(fact_recharge: DataFrame, s: Settings, first: dt.date,
     limit = F.lit(s.pay_fail_th).cast("double")
     tag = F.when(F.col("fail_rate_short") >= limit, "acute").when(F.col("fail_rate_long") >= limit, "persistent").otherwise("normal")
     return rates.select("as_of_date", "pay_channel", "orders", "stuck", "stuck_players", "stuck_amt", "fail_rate_short", "fail_rate_long", tag.alias("friction_tag"))
+
+
+def channel_daily_report(fact_user: DataFrame, profile: DataFrame, channel_map: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per day and standard channel: sign-ups, first deposits, active players, money in and out, the house's gaming result and bonus cost.
+
+    Players without a record or a channel count under NULL.
+    """
+    dictionary = channel_map.select(F.col("raw_channel").alias("raw"), F.col("std_channel").alias("std"))
+    players = fact_user.join(dictionary, F.col("channel_raw") == F.col("raw"), "left").select(
+        "user_id", F.when(F.col("raw").isNotNull(), F.col("std")).otherwise(F.col("channel_raw")).alias("std_channel"), F.to_date("register_time").alias("registered"))
+    one = lambda condition: F.when(condition, 1).otherwise(0)
+    paid = F.when(F.col("recharge_cnt_success") > 0, F.col("biz_date"))
+    days = profile.withColumn("first_paid", F.min(paid).over(Window.partitionBy("user_id"))).where(F.col("biz_date").between(F.lit(first), F.lit(last)))
+    active = days.join(players, "user_id", "left").select(
+        "biz_date", "std_channel", F.lit(0).alias("sign_ups"), one(F.col("first_paid") == F.col("biz_date")).alias("first_payers"),
+        one((F.col("bet_cnt") > 0) | (F.col("recharge_cnt_success") > 0)).alias("active_players"), to_micros("recharge_amt_success").alias("recharge_amt"),
+        to_micros("withdraw_amt_success").alias("withdraw_amt"), to_micros(-F.col("profit")).alias("house_profit"), to_micros("bonus_amt").alias("bonus_amt"))
+    joined = players.where(F.col("registered").between(F.lit(first), F.lit(last))).select(F.col("registered").alias("biz_date"), "std_channel", F.lit(1).alias("sign_ups"))
+    rows = active.unionByName(joined, allowMissingColumns=True)
+    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    money = lambda name: from_micros(F.coalesce(F.sum(name), F.lit(0))).alias(name)
+    return rows.groupBy("biz_date", "std_channel").agg(*map(count, ("sign_ups", "first_payers", "active_players")),
+                                                       *map(money, ("recharge_amt", "withdraw_amt", "house_profit", "bonus_amt")))

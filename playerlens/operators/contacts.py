@@ -176,7 +176,6 @@ def merge_contact_tables(current: DataFrame, older: DataFrame, run_time: dt.date
         F.when(in_old, F.col("o_mobile_number")).otherwise(F.col("s_mobile_number")).alias("mobile_number"),
         F.when(~in_old, F.col("s_nick_name"))
         .when(matched & old_nick_empty, F.col("s_nick_name"))
-        .when(old_nick_empty, F.lit(None).cast("string"))
         .otherwise(F.col("o_nick_name")).alias("nick_name"),
         F.when(in_old, F.col("o_source")).otherwise(F.col("s_source")).alias("source"),
         F.when(inserted, F.coalesce("o_first_seen_at", now)).otherwise(F.col("s_first_seen_at")).alias("first_seen_at"),
@@ -192,6 +191,26 @@ def contact_view(contacts: DataFrame) -> DataFrame:
         "source", "first_seen_at", "updated_at")
 
 
+#: Engagement states of players who are slipping away or gone.
+SLIPPING = ("slowing", "high_risk", "lost")
+
+
+def outreach_list(overview: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per phone at which a player who is slipping away or lost can be reached.
+
+    The stored phone counts if it is valid, else the exported one. Of players who
+    share a phone, the one who paid most is called, then the least ID.
+    """
+    stored = contacts.select(F.col("user_id").alias("stored_id"), normalize_value(F.col("mobile_number")).alias("stored_phone"), "nick_name")
+    slipping = overview.where(F.col("state_4").isin(*SLIPPING)).withColumn("exported_phone", normalize_value(F.col("phone"))).drop("phone")
+    valid = lambda phone: F.when(phone_status(F.col(phone)) == "valid", F.col(phone))
+    reached = (slipping.join(stored, F.col("user_id") == F.col("stored_id"), "left").withColumn("phone", F.coalesce(valid("stored_phone"), valid("exported_phone")))
+               .where(F.col("phone").isNotNull()))
+    first = F.row_number().over(Window.partitionBy("phone").orderBy(F.desc_nulls_last("total_recharge_amount"), "user_id"))
+    return reached.withColumn("place", first).where("place = 1").select(
+        "phone", "user_id", "nick_name", "state_4", "lifecycle_tag", "reason_code", "profit_reason_tag", "pay_friction_tag", "total_recharge_amount")
+
+
 MODES = {
     "daily": ("user_reg_daily", "user_login_daily"),
     "realtime": ("user_reg_realtime", "user_login_realtime"),

@@ -138,15 +138,15 @@ def user_full_backfill(spark: SparkSession, data_dir: str, start=None, end=None,
                        raw_dir: str | None = None) -> DataFrame:
     """Current records of players registered in [start, end] (unknown registration excluded).
 
-    With ``landing_dir`` the player exports that arrived there for the range are
-    loaded first, each once, into ``raw_dir``; player facts are then rebuilt over
-    the stored rows and all rows loaded under ``raw_dir``.
+    With ``landing_dir`` the range's players are loaded first from the exports
+    that arrived there, each file once, into ``raw_dir``; player facts are then
+    rebuilt over the stored rows and all rows loaded under ``raw_dir``.
     """
     first = as_date(start, dt.date(2026, 1, 1))
     last = as_date(end, DEFAULT_AS_OF)
     if landing_dir is not None:
         raw_dir = raw_dir or storage.run_path(spark, "raw")
-        pi.ingest_new_files(spark, landing_dir, data_dir, raw_dir, sources=(USER.name,), variant="user_reg_backfill")
+        pi.load_player_range(spark, landing_dir, data_dir, first, last, raw_dir)
     raw = RawExports.load(spark, data_dir) if raw_dir is None else stored_plus_loaded(spark, data_dir, raw_dir)
     users = Mart(raw).fact_user
     return users.where(F.to_date("register_time").between(F.lit(first), F.lit(last)))

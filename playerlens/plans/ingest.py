@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerlens.plans.model import DEFAULT_AS_OF, as_date
 from playerlens.sources import ingest as ig
 from playerlens.sources import landing as ld
 from playerlens.sources import storage
+from playerlens.sources.specs import USER
 from playerlens.sources.tables import read_table
 
 
@@ -57,7 +59,9 @@ def manifest_json(spark: SparkSession, landing_dir: str, manifest_dir: str | Non
 def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_dir: str | None = None,
                      load_time: dt.datetime | None = None, start: dt.date | None = None, end: dt.date | None = None,
                      sources: tuple[str, ...] | None = None, variant: str = "local_discovered") -> DataFrame:
-    """Load every new classified export file of the landing folder once; return the appended ledger rows.
+    """Load every new export file of the landing folder once; return the appended ledger rows.
+
+    Bet files that lack the date column are loaded, too, and get their load date.
 
     ``start`` and ``end`` limit the load dates (both included; give one date twice
     for a single day) and ``sources`` the kinds of export. ``variant`` is the name
@@ -65,15 +69,14 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_d
     """
     files = ld.landing_files(spark, landing_dir)
     day = ld.path_date(F.col("path"))
-    wanted = day.isNotNull()
+    wanted = F.lit(True)
     if start is not None:
         wanted &= day >= F.lit(start)
     if end is not None:
         wanted &= day <= F.lit(end)
     if sources is not None:
         wanted &= F.col("source").isin(*sources)
-    classified = ld.classify_files(files).where(wanted)
-    manifest = ld.file_manifest(spark, landing_dir, classified, variant).checkpoint(eager=True)
+    manifest = ld.file_manifest(spark, landing_dir, ld.loadable_files(files).where(wanted), variant).checkpoint(eager=True)
     ledger = read_table(spark, data_dir, "file_ledger")
     out = raw_dir or storage.run_path(spark, "raw")
     appended = ig.appended_ledger(spark, out)
@@ -83,6 +86,28 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_d
     return ig.ingest_new_files(spark, landing_dir, files, manifest, ledger, when, out)
 
 
+def load_player_range(spark: SparkSession, landing_dir: str, data_dir: str, start: dt.date, end: dt.date, raw_dir: str | None = None,
+                      load_time: dt.datetime | None = None) -> DataFrame:
+    """Load the players registered from ``start`` to ``end`` from the player exports of the landing folder; return the rows appended.
+
+    A file's other records are left out. Its ledger row names the range, so it is
+    loaded once for each range asked for, whatever its name or folder. Returned are
+    ``dt`` (the range's end), ``file_hash``, ``row_no`` and ``cells``.
+    """
+    out = raw_dir or storage.run_path(spark, "raw")
+    ledger = read_table(spark, data_dir, "file_ledger")
+    appended = ig.appended_ranges(spark, out)
+    if appended is not None:
+        ledger = ledger.select(*appended.columns).unionByName(appended)
+    players = ld.classify_files(ld.landing_files(spark, landing_dir)).where(F.col("source") == USER.name)
+    return ig.load_player_range(spark, landing_dir, players, ledger, start, end, load_time or dt.datetime.combine(end, dt.time(1, 0)), out)
+
+
+def user_range_load(spark: SparkSession, landing_dir: str, data_dir: str, start=None, end=None) -> DataFrame:
+    """:func:`load_player_range` for the first quarter of 2026, or the range given."""
+    return load_player_range(spark, landing_dir, data_dir, as_date(start, dt.date(2026, 1, 1)), as_date(end, DEFAULT_AS_OF))
+
+
 def _default_load_time(manifest: DataFrame) -> dt.datetime:
     latest = manifest.agg(F.max("dt")).first()[0] or dt.date(1970, 1, 1)
     return dt.datetime.combine(latest, dt.time(1, 0))

@@ -100,6 +100,13 @@ def bet_files_without_date(files: DataFrame) -> DataFrame:
     return csv.where(F.coalesce(_starts_with(F.col("_h"), BET.headers[1:]), F.lit(False))).drop("_h")
 
 
+def loadable_files(files: DataFrame) -> DataFrame:
+    """What the loader takes from a landing folder: classified files and bet files without the date column, all under a load date's folder."""
+    undated = bet_files_without_date(files).withColumn("source", F.lit(BET.name))
+    classified = classify_files(files)
+    return classified.unionByName(undated.select(*classified.columns)).where(path_date(F.col("path")).isNotNull())
+
+
 def path_date(path: Column) -> Column:
     """The load date named by a ``dt=YYYY-MM-DD`` folder of the path."""
     return F.regexp_extract(path, r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
@@ -117,25 +124,29 @@ def latest_file_per_source(classified: DataFrame) -> DataFrame:
 
 # -- rows --------------------------------------------------------------------
 
+#: The text of a record with more or fewer cells than wanted.
+_ODD_RECORD = "_record"
+
+
 def _csv_reader(spark: SparkSession, width: int, header: bool = True):
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
+    schema = T.StructType([*[T.StructField(f"c{i}", T.StringType(), True) for i in range(width)], T.StructField(_ODD_RECORD, T.StringType(), True)])
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _ODD_RECORD)
         .option("encoding", "UTF-8")
     )
 
 
 def _numbered(rows: DataFrame, width: int) -> DataFrame:
-    """Rows in file order numbered from 1 per file. A blank line is no record; a record of empty cells is."""
+    """Rows in file order numbered from 1 per file. A line of blanks alone is no record; a record of empty cells is."""
     cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    # The reader skips empty lines; a line of blanks alone arrives as one cell of blanks.
-    blank = F.col("c0").isNotNull() & (F.trim("c0") == "")
-    if width > 1:
-        blank = blank & F.forall(F.slice(cells, 2, width - 1), lambda c: c.isNull())
+    # The reader skips empty lines; a line of blanks alone arrives as a record with too few cells.
+    only_blanks = F.trim(F.regexp_replace(_ODD_RECORD, r"[\r\n]+", "")) == ""
+    blank = (F.trim(F.coalesce("c0", F.lit(""))) == "") & F.coalesce(only_blanks, F.lit(False))
     ordered = rows.select(
         F.col("_metadata.file_path").alias(FILE_KEY), cells.alias("cells"),
         F.monotonically_increasing_id().alias("_seq"),

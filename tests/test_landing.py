@@ -77,8 +77,17 @@ def test_ingest_once(spark, scratch):
     raw_dir = os.path.join(scratch, "_raw")
     first = pi.ingest_new_files(spark, scratch, stored, raw_dir, dt.datetime(2026, 4, 1, 1))
     got = sorted((r["source"], r["rows"]) for r in first.collect())
-    assert got == [("bonus", 3), ("withdraw", 0), ("withdraw", 1)]
+    assert got == [("bet", 1), ("bonus", 3), ("withdraw", 0), ("withdraw", 1)]
+    assert [r["bet_date"] for r in spark.read.parquet(os.path.join(raw_dir, "bet_exports")).collect()] == ["2026/4/1"]
     again = pi.ingest_new_files(spark, scratch, stored, raw_dir, dt.datetime(2026, 4, 1, 2))
     assert again.count() == 0
     bonus = spark.read.parquet(os.path.join(raw_dir, "bonus_exports"))
     assert bonus.count() == 3
+
+
+def test_records_of_blank_cells_are_kept_and_blank_lines_are_not(spark, scratch):
+    lines = [",".join(BONUS.headers), "1,5", "   ", "", " ,,,,,,,", " ,,", '"",,,,,,,', "2,6"]
+    write(scratch, f"/{DAY}/bonus/b.csv", "\n".join(lines).encode())
+    rows = {r["row_no"]: r["cells"][:2] for r in pi.read_export_csv(spark, scratch).collect()}
+    assert [rows[k][0] for k in sorted(rows)][:1] == ["1"] and len(rows) == 5
+    assert rows[5] == ["2", "6"] and rows[2] == [" ", None] and rows[3] == [" ", None]
