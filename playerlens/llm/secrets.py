@@ -156,7 +156,8 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     made = made.when(F.col("kind") == 3, issued).when(F.col("kind") == 4, password).when(F.col("kind") == 5, in_login)
     for k, example in enumerate(harmless):
         made = made.when(F.col("kind") == 6 + k, example)
-    return kinds.select(made.alias("made")).select("made.*")
+    # Kept as rows: training reads them many times, and what makes them up is long.
+    return kinds.select(made.alias("made")).select("made.*").checkpoint()
 
 
 def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel:
@@ -164,7 +165,7 @@ def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Random
 
     Raises an error if there is no labelled row.
     """
-    rows = _vectors(labelled.where("is_secret is not null and candidate is not null")).select("f_all", F.col("is_secret").cast("double").alias("label"))
+    rows = _vectors(labelled.where("is_secret is not null and candidate is not null")).select("f_all", F.col("is_secret").cast("double").alias("label")).checkpoint()
     return RandomForestClassifier(featuresCol="f_all", labelCol="label", numTrees=trees, maxDepth=depth, seed=11).fit(rows)
 
 
