@@ -21,25 +21,25 @@ from playerlens.sources.tables import read_table
 
 
 def classify_files(spark: SparkSession, landing_dir: str, require_header: bool = True) -> DataFrame:
-    return ld.classify_files(ld.landing_files(spark, landing_dir), require_header).select("path", "source")
+    return ld.classify_files(ld.export_files(spark, landing_dir), require_header).select("path", "source")
 
 
 def latest_file_per_source(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return ld.latest_file_per_source(ld.classify_files(ld.landing_files(spark, landing_dir)))
+    return ld.latest_file_per_source(ld.classify_files(ld.export_files(spark, landing_dir)))
 
 
 def read_export_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
-    classified = ld.classify_files(ld.landing_files(spark, landing_dir))
+    classified = ld.classify_files(ld.export_files(spark, landing_dir))
     return ld.read_export_csv(spark, landing_dir, classified)
 
 
 def inject_bet_date(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return ld.inject_bet_date(spark, landing_dir, ld.landing_files(spark, landing_dir))
+    return ld.inject_bet_date(spark, landing_dir, ld.export_files(spark, landing_dir))
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every classified file under a load date's folder. Raises an error if there is none."""
-    classified = ld.classify_files(ld.landing_files(spark, landing_dir)).where(
+    classified = ld.classify_files(ld.export_files(spark, landing_dir)).where(
         ld.path_date(F.col("path")).isNotNull())
     if classified.isEmpty():
         raise ValueError(f"no export file was recognised under {landing_dir}")
@@ -67,7 +67,6 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_d
     for a single day) and ``sources`` the kinds of export. ``variant`` is the name
     under which the ledger lists the files.
     """
-    files = ld.landing_files(spark, landing_dir)
     day = ld.path_date(F.col("path"))
     wanted = F.lit(True)
     if start is not None:
@@ -76,14 +75,14 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, data_dir: str, raw_d
         wanted &= day <= F.lit(end)
     if sources is not None:
         wanted &= F.col("source").isin(*sources)
-    manifest = ld.file_manifest(spark, landing_dir, ld.loadable_files(files).where(wanted), variant).checkpoint(eager=True)
+    described = ld.describe_files(spark, landing_dir, ld.loadable_files(ld.export_files(spark, landing_dir)).where(wanted), variant)
     ledger = read_table(spark, data_dir, "file_ledger")
     out = raw_dir or storage.run_path(spark, "raw")
     appended = ig.appended_ledger(spark, out)
     if appended is not None:
         ledger = ledger.select("dt", "source", "hash").unionByName(appended.select("dt", "source", "hash"))
-    when = load_time or _default_load_time(manifest)
-    return ig.ingest_new_files(spark, landing_dir, files, manifest, ledger, when, out)
+    when = load_time or _default_load_time(described)
+    return ig.ingest_new_files(spark, landing_dir, described, ledger, when, out)
 
 
 def load_player_range(spark: SparkSession, landing_dir: str, data_dir: str, start: dt.date, end: dt.date, raw_dir: str | None = None,
@@ -99,7 +98,7 @@ def load_player_range(spark: SparkSession, landing_dir: str, data_dir: str, star
     appended = ig.appended_ranges(spark, out)
     if appended is not None:
         ledger = ledger.select(*appended.columns).unionByName(appended)
-    players = ld.classify_files(ld.landing_files(spark, landing_dir)).where(F.col("source") == USER.name)
+    players = ld.classify_files(ld.export_files(spark, landing_dir)).where(F.col("source") == USER.name)
     return ig.load_player_range(spark, landing_dir, players, ledger, start, end, load_time or dt.datetime.combine(end, dt.time(1, 0)), out)
 
 
@@ -108,20 +107,18 @@ def user_range_load(spark: SparkSession, landing_dir: str, data_dir: str, start=
     return load_player_range(spark, landing_dir, data_dir, as_date(start, dt.date(2026, 1, 1)), as_date(end, DEFAULT_AS_OF))
 
 
-def _default_load_time(manifest: DataFrame) -> dt.datetime:
-    latest = manifest.agg(F.max("dt")).first()[0] or dt.date(1970, 1, 1)
+def _default_load_time(described: DataFrame) -> dt.datetime:
+    latest = described.agg(F.max("dt")).first()[0] or dt.date(1970, 1, 1)
     return dt.datetime.combine(latest, dt.time(1, 0))
 
 
 def bulk_load_by_name(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Legacy load: each group of export files with the same header is read with inferred types,
     skipping malformed rows, and the groups are aligned by column name."""
-    files = ld.landing_files(spark, landing_dir)
-    classified = ld.classify_files(files).select("path", ld.FILE_KEY, "content").distinct()
-    headed = classified.withColumn("_header", ld.header_line(F.col("content")))
+    headed = ld.classify_files(ld.export_files(spark, landing_dir)).select("path", "header").distinct()
     groups: dict[str, list[str]] = {}
-    for r in headed.select("path", "_header").collect():
-        groups.setdefault(r["_header"], []).append(ld.absolute_path(spark, landing_dir, r["path"]))
+    for r in headed.collect():
+        groups.setdefault(r["header"], []).append(ld.absolute_path(spark, landing_dir, r["path"]))
     frames = []
     for paths in groups.values():
         df = (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)

@@ -1,8 +1,8 @@
 """Export files as they arrive in a landing folder.
 
-Files are listed and hashed with Spark's ``binaryFile`` source and their rows
-are read with Spark's CSV reader, in parallel across files. Paths are
-reported relative to the landing root (``/dt=2026-04-01/bet/x.csv``), so the
+Files are listed with Spark's ``binaryFile`` source and told apart by their
+first lines alone; their rows are read with Spark's CSV reader, in parallel
+across files. Paths are reported relative to the landing root (``/dt=2026-04-01/bet/x.csv``), so the
 same folder gives the same results wherever it is mounted.
 
 Header rules: an export file's header is its first line with any UTF-8 BOM
@@ -21,29 +21,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.functions.clean import wall_clock
+from playerlens.session import stored_step
+from playerlens.sources import file_bytes
 from playerlens.sources.specs import BET, SOURCES
 
 MAX_HEADER_CELLS = max(s.width for s in SOURCES)
 FILE_KEY = "file_key"
 
 
-def landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file under ``landing_dir``: (path, modified_at, length, content, file_key).
+def landing_files(spark: SparkSession, landing_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Every file under ``landing_dir``, or those at ``paths``: (path, modified_at, length, content, address, file_key).
 
     ``path`` is relative to ``landing_dir`` and starts with ``/``; ``file_key``
     is the reader's own file identity, used to join rows read from a file back to it.
+    Contents are read only by jobs that use the column.
     """
-    root = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+    root = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths or landing_dir)
     base = _qualified_root(spark, landing_dir)
     return root.select(
         F.concat(F.lit("/"), F.expr(f"substring(path, {len(base) + 2})")).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "length",
         "content",
+        F.col("path").alias(file_bytes.ADDRESS),
         F.col("_metadata.file_path").alias(FILE_KEY),
     )
 
 
+def export_files(spark: SparkSession, landing_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """The ``.csv`` files of a landing folder with their first lines in place of their contents."""
+    files = landing_files(spark, landing_dir, paths).where(F.col("path").endswith(".csv"))
+    if file_bytes.can_open(_qualified_root(spark, landing_dir)):
+        headed = file_bytes.add_read(files.drop("content"), "header", file_bytes.first_line)
+    else:
+        headed = files.withColumn("header", F.substring_index(F.col("content").cast("string"), "\n", 1)).drop("content")
+    return headed.withColumn("header", F.regexp_replace("header", "^\\x{FEFF}|\\r$", ""))
+
+
+def with_hash(spark: SparkSession, landing_dir: str, files: DataFrame) -> DataFrame:
+    """Add ``hash``, the SHA-256 of each file's bytes in hexadecimal."""
+    if file_bytes.can_open(_qualified_root(spark, landing_dir)):
+        return file_bytes.add_read(files, "hash", file_bytes.sha256)
+    return files.join(landing_files(spark, landing_dir).select("path", F.sha2("content", 256).alias("hash")), "path")
+
+
 def _qualified_root(spark: SparkSession, landing_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(landing_dir)
@@ -57,54 +78,45 @@ def absolute_path(spark: SparkSession, landing_dir: str, rel: str) -> str:
 
 # -- headers and classification ------------------------------------------------
 
-def header_line(content: Column) -> Column:
-    """The first line of a file's bytes, BOM removed."""
-    first = F.substring_index(content.cast("string"), "\n", 1)
-    return F.regexp_replace(first, "^\\x{FEFF}|\\r$", "")
-
-
-def with_header(files: DataFrame, name: str = "_h") -> DataFrame:
-    """Add the header's leading cells (as many as the widest source), each trimmed.
-
-    The parsed header is materialised as one column first, so the CSV parse
-    runs once per file however many sources compare against it.
-    """
+def _header_cells() -> Column:
+    """The header's leading cells (as many as the widest source has), each trimmed."""
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_HEADER_CELLS))
-    parsed = files.withColumn(
-        "_hs", F.from_csv(header_line(F.col("content")), F.lit(schema), {"mode": "PERMISSIVE", "escape": '"'}))
-    cells = F.array(*[F.regexp_replace(F.col("_hs")[f"c{i}"], r"(?U)^\s+|\s+$", "") for i in range(MAX_HEADER_CELLS)])
-    return parsed.withColumn(name, cells).drop("_hs")
+    parsed = F.from_csv(F.col("header"), F.lit(schema), {"mode": "PERMISSIVE", "escape": '"'})
+    return F.array(*[F.regexp_replace(parsed[f"c{i}"], r"(?U)^\s+|\s+$", "") for i in range(MAX_HEADER_CELLS)])
 
 
 def _starts_with(cells: Column, expected: tuple[str, ...]) -> Column:
-    return F.slice(cells, 1, len(expected)) == F.array(*[F.lit(h) for h in expected])
+    return F.coalesce(F.slice(cells, 1, len(expected)) == F.array(*[F.lit(h) for h in expected]), F.lit(False))
 
 
 def classify_files(files: DataFrame, require_header: bool = True) -> DataFrame:
-    """(path, source) for every ``.csv`` file matching a source by header (or path hint)."""
-    csv = with_header(files.where(F.col("path").endswith(".csv")))
+    """Each of :func:`export_files` with every ``source`` that it matches by header (or path hint)."""
     lowered = F.lower(F.col("path"))
     matches = []
     for spec in SOURCES:
-        cond = _starts_with(F.col("_h"), spec.headers)
+        cond = _starts_with(F.col("_cells"), spec.headers)
         if not require_header:
             cond = cond | F.exists(F.array(*[F.lit(h) for h in spec.path_hints]), lambda h: lowered.contains(h))
-        matches.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(spec.name)))
-    out = csv.select("path", FILE_KEY, "modified_at", "content", F.explode(F.array(*matches)).alias("source"))
-    return out.where(F.col("source").isNotNull())
+        matches.append(F.when(cond, F.lit(spec.name)))
+    found = F.explode(F.array_compact(F.array(*matches))).alias("source")
+    return files.withColumn("_cells", _header_cells()).select(*files.columns, found)
 
 
 def bet_files_without_date(files: DataFrame) -> DataFrame:
-    """``.csv`` files under a ``dt=`` folder whose header is the bet headers less the date column."""
-    csv = with_header(files.where(F.col("path").endswith(".csv") & F.col("path").rlike(r"(^|/)dt=\d{4}-\d{2}-\d{2}/")))
-    return csv.where(F.coalesce(_starts_with(F.col("_h"), BET.headers[1:]), F.lit(False))).drop("_h")
+    """Those of :func:`export_files` under a ``dt=`` folder whose header is the bet headers less the date column."""
+    dated_folder = F.col("path").rlike(r"(^|/)dt=\d{4}-\d{2}-\d{2}/")
+    return files.where(dated_folder).withColumn("_cells", _header_cells()).where(_starts_with(F.col("_cells"), BET.headers[1:])).drop("_cells")
 
 
 def loadable_files(files: DataFrame) -> DataFrame:
-    """What the loader takes from a landing folder: classified files and bet files without the date column, all under a load date's folder."""
-    undated = bet_files_without_date(files).withColumn("source", F.lit(BET.name))
-    classified = classify_files(files)
-    return classified.unionByName(undated.select(*classified.columns)).where(path_date(F.col("path")).isNotNull())
+    """What the loader takes from a landing folder: classified files and bet files without the date column (``undated``), all under a load date's folder."""
+    undated = bet_files_without_date(files).select("*", F.lit(BET.name).alias("source"), F.lit(True).alias("undated"))
+    return classify_files(files).withColumn("undated", F.lit(False)).unionByName(undated).where(path_date(F.col("path")).isNotNull())
+
+
+def date_cell(load_date: Column) -> Column:
+    """A load date as the bet exports write dates: ``y/M/d``."""
+    return F.concat_ws("/", F.year(load_date), F.month(load_date), F.dayofmonth(load_date))
 
 
 def path_date(path: Column) -> Column:
@@ -171,6 +183,7 @@ def read_rows(spark: SparkSession, landing_dir: str, files: DataFrame, width: in
 
 def read_export_csv(spark: SparkSession, landing_dir: str, classified: DataFrame) -> DataFrame:
     """(path, source, row_no, cells) for every classified file, cells padded or cut to the source's width."""
+    classified = stored_step(classified.select("path", FILE_KEY, "source"), "classified")
     parts = []
     for spec in SOURCES:
         mine = classified.where(F.col("source") == spec.name)
@@ -185,11 +198,10 @@ def read_export_csv(spark: SparkSession, landing_dir: str, classified: DataFrame
 
 def inject_bet_date(spark: SparkSession, landing_dir: str, files: DataFrame) -> DataFrame:
     """(path, row_no, cells) of bet files lacking the date column, the load date prepended as ``y/M/d``."""
-    nodate = bet_files_without_date(files)
+    nodate = stored_step(bet_files_without_date(files).select("path", FILE_KEY), "undated")
     rows = read_rows(spark, landing_dir, nodate, BET.width - 1)
-    keyed = nodate.select("path", FILE_KEY).join(rows, FILE_KEY, "inner")
-    load = path_date(F.col("path"))
-    date_text = F.concat_ws("/", F.year(load), F.month(load), F.dayofmonth(load))
+    keyed = nodate.join(rows, FILE_KEY, "inner")
+    date_text = date_cell(path_date(F.col("path")))
     return keyed.select("path", F.col("row_no").cast("bigint"), F.concat(F.array(date_text), F.col("cells")).alias("cells"))
 
 
@@ -205,24 +217,22 @@ def archive_name(original: Column, hash_hex: Column) -> Column:
     return F.concat(stem, F.lit("_"), F.substring(hash_hex, 1, 8), ext)
 
 
+def describe_files(spark: SparkSession, landing_dir: str, classified: DataFrame, variant: str = "local_discovered") -> DataFrame:
+    """Each classified (file, source) with its load date, hash and archive name, stored; rows aren't read."""
+    hashed = with_hash(spark, landing_dir, classified)
+    described = hashed.select(
+        path_date(F.col("path")).alias("dt"), F.lit(variant).alias("task_variant"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("original_filename"), F.col("path").alias("source_path"), *hashed.columns)
+    return stored_step(described.withColumn("filename", archive_name(F.col("original_filename"), F.col("hash"))), "files")
+
+
 def file_manifest(spark: SparkSession, landing_dir: str, classified: DataFrame,
                   variant: str = "local_discovered") -> DataFrame:
     """One manifest row per classified (file, source): hash, parsed row count, archive name, load date."""
-    rows = read_export_csv(spark, landing_dir, classified)
-    counts = rows.groupBy("path", "source").agg(F.count(F.lit(1)).alias("rows"))
-    base = classified.select(
-        "path", "source",
-        path_date(F.col("path")).alias("dt"),
-        F.sha2(F.col("content"), 256).alias("hash"),
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("original_filename"),
-    )
-    out = base.join(counts, ["path", "source"], "left")
-    return out.select(
-        "dt", "source", F.lit(variant).alias("task_variant"), "original_filename",
-        archive_name(F.col("original_filename"), F.col("hash")).alias("filename"),
-        "hash", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.col("path").alias("source_path"),
-    )
+    described = describe_files(spark, landing_dir, classified, variant)
+    counts = read_export_csv(spark, landing_dir, described).groupBy("path", "source").agg(F.count(F.lit(1)).alias("rows"))
+    counted = described.join(counts, ["path", "source"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
+    return counted.select(*MANIFEST_COLUMNS)
 
 
 def manifest_schema() -> T.StructType:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playerlens.functions import clean
 from playerlens.plans import ingest as pi
+from playerlens.sources import file_bytes
 from playerlens.sources import ingest as ig
 from playerlens.sources import landing as ld
 from playerlens.sources import storage
@@ -76,11 +77,29 @@ def test_manifest_without_export_files_is_an_error(spark, scratch):
         pi.file_manifest(spark, scratch)
 
 
-def test_header_cells_lose_all_white_space(spark):
-    line = ",".join(f"\t{h}\u3000" for h in USER.headers) + "\n1\n"
-    files = spark.createDataFrame([("/x.csv", "k", dt.datetime(2026, 1, 1), bytearray(line.encode()))],
-                                  "path string, file_key string, modified_at timestamp_ntz, content binary")
-    assert [r["source"] for r in ld.classify_files(files).collect()] == ["user"]
+def test_header_cells_lose_all_white_space(spark, scratch):
+    with open(os.path.join(scratch, "x.csv"), "w", encoding="utf-8") as out:
+        out.write(",".join(f"\t{h}\u3000" for h in USER.headers) + "\n1\n")
+    assert [r["source"] for r in ld.classify_files(ld.export_files(spark, scratch)).collect()] == ["user"]
+
+
+def test_a_huge_file_is_classified_by_its_first_line(spark, scratch):
+    path = os.path.join(scratch, "big #1 ü.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(",".join(USER.headers) + "\r\n")
+        out.truncate(5 << 30)  # 5 GB of nothing, more than Spark can hold as one value; takes no space on disk
+    found = ld.classify_files(ld.export_files(spark, scratch)).collect()
+    assert [(r["path"], r["source"], r["length"]) for r in found] == [("/big #1 ü.csv", "user", 5 << 30)]
+    os.truncate(path, 0)
+
+
+def test_storage_unknown_to_arrow_is_read_by_spark(spark, folders, monkeypatch):
+    landing, _, _ = folders
+    export(landing, "a.csv", ["1,Ann"])
+    export(landing, "b.csv", [])
+    direct = sorted(pi.file_manifest(spark, landing).collect())
+    monkeypatch.setattr(file_bytes, "can_open", lambda folder: False)
+    assert sorted(pi.file_manifest(spark, landing).collect()) == direct and len(direct) == 2
 
 
 def test_partition_left_empty_is_empty(spark, scratch):
