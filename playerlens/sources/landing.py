@@ -251,17 +251,14 @@ def write_manifest_json(manifest: DataFrame, manifest_dir: str, generated_at: dt
     """
     from playerlens.sources import storage
 
-    spark = manifest.sparkSession
-    docs = manifest.groupBy("dt").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in MANIFEST_COLUMNS]))).alias("items")
-    ).withColumn("generated_at", wall_clock(generated_at))
+    spark, stamp = manifest.sparkSession, f"v={storage.new_stamp()}"
+    day = F.date_format("dt", "yyyy-MM-dd").alias("dt")
+    items = F.sort_array(F.collect_list(F.struct(*MANIFEST_COLUMNS))).alias("items")
+    docs = stored_step(manifest.groupBy("dt").agg(items).select("dt", F.to_json(F.struct(day, wall_clock(generated_at).alias("generated_at"), "items")).alias("value")), "manifest")
+    # One job writes all dates; a date's marker makes its version current.
+    docs.withColumn("v", F.lit(stamp.removeprefix("v="))).write.mode("append").partitionBy("dt", "v").text(manifest_dir)
     for row in docs.select("dt").collect():
-        day = row["dt"]
-        one = docs.where(F.col("dt") == F.lit(day)).select(
-            F.date_format("dt", "yyyy-MM-dd").alias("dt"), "generated_at", "items")
-        path = os.path.join(manifest_dir, f"dt={day.isoformat()}", f"v={storage.new_stamp()}")
-        one.coalesce(1).write.mode("errorifexists").json(path)
-    _ = spark
+        storage.write_text(spark, os.path.join(manifest_dir, f"dt={row['dt'].isoformat()}", stamp, "_SUCCESS"), "")
 
 
 def read_manifest_json(spark: SparkSession, manifest_dir: str, days: list[dt.date] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 from playerlens.operators import contacts as ct
@@ -48,6 +49,17 @@ def test_xlsx_rows_give_two_records(spark, scratch):
     assert (stats[None]["valid"], stats[None]["skipped"]) == (2, 0)
 
 
+def test_long_files_are_read_in_level_memory():
+    book, text = xlsx([(n, f"555{n:07}") for n in range(1, 100_001)]), b"\xef\xbb\xbf" + b"7;5550000007\n\n" * 200_000
+    for rows, first, count, limit in ((cf.xlsx_rows(book), (1, "1", "5550000001"), 100_000, 2 << 20),
+                                      (cf.text_records(text), (1, ["7", "5550000007"]), 200_000, 2 << 20)):
+        tracemalloc.start()
+        assert next(rows) == first
+        assert 1 + sum(1 for _ in rows) == count
+        assert tracemalloc.get_traced_memory()[1] < limit
+        tracemalloc.stop()
+
+
 def test_sniffing_and_record_rules(spark, scratch):
     assert cf.sniff_delimiter("a;b;c\n1;2;3\n") == ";"
     assert cf.sniff_delimiter("a|b\n1|2\n3|4") == "|"
