@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.clean import clean_id, not_blank, wall_clock
+from playerlens.session import stored_step
 
 CONTACT_COLUMNS = ("user_id", "mobile_number", "nick_name", "source", "first_seen_at", "updated_at")
 # Markers that make a file's first row a header (compared lower-cased).
@@ -244,13 +245,13 @@ def missing_phone_users(raw_users: DataFrame, ledger: DataFrame, load_date: dt.d
 def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
     """Rank rows 1..n by ``order_col`` without gathering them into one task.
 
-    Rows are range-partitioned and sorted; each partition numbers its rows, and
-    a running total over the per-partition counts (one row per partition)
-    gives each partition its offset.
+    Rows are range-partitioned and stored with their partition; each partition
+    numbers its rows, and a running total over the per-partition counts (one row
+    per partition) gives each partition its offset. As numbering and counting read
+    the same stored rows, a repeated task can't repeat or skip a rank.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ordered = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tagged = stored_step(df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id()), "ranked")
     local = tagged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

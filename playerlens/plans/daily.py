@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from playerlens.functions.clean import wall_clock
 from playerlens.operators import contacts as ct
 from playerlens.operators import overview as ov
 from playerlens.operators import quality as qa
@@ -35,13 +37,6 @@ DEFAULT_LOAD_DATE = dt.date(2026, 4, 1)
 
 # -- export windows ------------------------------------------------------------------
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("task_variant", T.StringType()), T.StructField("source", T.StringType()),
-    T.StructField("field", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-])
-
-
 def _day(d: dt.date, back: int = 0) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime.combine(d - dt.timedelta(days=back), dt.time(0, 0, 0))
     return start, dt.datetime.combine(d, dt.time(23, 59, 59))
@@ -95,33 +90,30 @@ def extract_windows(as_of: dt.date, mode: str = "daily", run_time: dt.datetime |
     return wins
 
 
-def covered_records(mart: Mart, windows: DataFrame) -> DataFrame:
-    """(task_variant, source, record_key) of current facts whose time lies in a window of their source.
+def covered_records(mart: Mart, windows: list[tuple]) -> DataFrame:
+    """(task_variant, source, record_key) of current facts whose time lies in a window (see :func:`extract_windows`) of their source.
 
-    The window table has one row per requested export (a handful), so it is
-    broadcast into a range join.
+    Each source is read once and filtered by the bounds of its own windows. A
+    bet's date belongs to its key, so other dates' bets go before versions are compared.
     """
-    def keyed(df: DataFrame, source: str, key, times: dict[str, F.Column]) -> DataFrame:
-        return df.select(F.lit(source).alias("source"), key.alias("record_key"),
-                         F.create_map(*[x for k, v in times.items() for x in (F.lit(k), v)]).alias("_t"))
-
-    amount = F.col("bonus_amt_raw").cast("string")
-    records = (
-        keyed(mart.fact_user, "user", F.col("user_id"),
-              {"register_time": F.col("register_time"), "last_login_time": F.col("last_login_time")})
-        .unionByName(keyed(mart.fact_recharge, "recharge", F.col("order_id"), {"created_time": F.col("created_time")}))
-        .unionByName(keyed(mart.fact_withdraw, "withdraw", F.col("withdraw_id"), {"apply_time": F.col("apply_time")}))
-        .unionByName(keyed(mart.fact_bet, "bet",
-                           F.concat_ws("|", "user_id", F.date_format("biz_date", "yyyy-MM-dd"), "bet_id"),
-                           {"biz_date": F.col("biz_date").cast("timestamp_ntz")}))
-        .unionByName(keyed(mart.fact_bonus, "bonus",
-                           F.concat_ws("|", "user_id", F.date_format("claim_time", "yyyy-MM-dd HH:mm:ss"), amount),
-                           {"claim_time": F.col("claim_time")}))
-    )
-    w = F.broadcast(windows)
-    joined = records.join(w, "source").withColumn("_at", F.col("_t")[F.col("field")])
-    return joined.where(F.col("_at").between(F.col("window_start"), F.col("window_end"))).select(
-        "task_variant", "source", "record_key")
+    bonus_amount = F.col("bonus_amt_raw").cast("string")
+    facts = {
+        "user": (lambda: mart.fact_user, F.col("user_id")),
+        "recharge": (lambda: mart.fact_recharge, F.col("order_id")),
+        "withdraw": (lambda: mart.fact_withdraw, F.col("withdraw_id")),
+        "bet": (lambda: mart.fact_bet, F.concat_ws("|", "user_id", F.date_format("biz_date", "yyyy-MM-dd"), "bet_id")),
+        "bonus": (lambda: mart.fact_bonus, F.concat_ws("|", "user_id", F.date_format("claim_time", "yyyy-MM-dd HH:mm:ss"), bonus_amount)),
+    }
+    covered = []
+    for source, (fact, key) in facts.items():
+        mine = {variant: F.col(field).cast("timestamp_ntz").between(wall_clock(start), wall_clock(end))
+                for variant, of, field, start, end in windows if of == source}
+        if not mine:
+            continue
+        variants = F.array_compact(F.array(*[F.when(inside, F.lit(variant)) for variant, inside in mine.items()]))
+        rows = fact().where(reduce(or_, mine.values()))
+        covered.append(rows.select(F.explode(variants).alias("task_variant"), F.lit(source).alias("source"), key.alias("record_key")))
+    return reduce(DataFrame.unionByName, covered)
 
 
 def window_rows(spark: SparkSession, data_dir: str, as_of=None, mode: str = "daily",
@@ -129,9 +121,7 @@ def window_rows(spark: SparkSession, data_dir: str, as_of=None, mode: str = "dai
                 registered: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Records each export window of a batch covers, as the export would deliver them."""
     d = as_date(as_of)
-    windows = spark.createDataFrame(extract_windows(d, mode, run_time, weekly_extra, registered), WINDOW_SCHEMA)
-    mart = Mart(RawExports.load(spark, data_dir))
-    return covered_records(mart, windows)
+    return covered_records(Mart(RawExports.load(spark, data_dir)), extract_windows(d, mode, run_time, weekly_extra, registered))
 
 
 def user_full_backfill(spark: SparkSession, data_dir: str, start=None, end=None, landing_dir: str | None = None,

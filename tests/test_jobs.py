@@ -12,6 +12,7 @@ from playerlens.operators import referrals as rf
 from playerlens.plans import contacts as pc
 from playerlens.plans import core, daily, incremental, ops
 from playerlens.plans import ingest as pi
+from playerlens.plans.model import Mart
 from playerlens.sources import storage
 from playerlens.sources.specs import USER
 from tests.builders import exports
@@ -115,3 +116,17 @@ def test_long_referral_chain(spark):
     chain = spark.range(length).selectExpr("cast(id as string) user_id", "case when id > 0 then cast(id - 1 as string) end parent_user_id")
     wrong = rf.referral_depth(chain).where(f"depth != cast(user_id as int) or root_user_id != '0' or downline != {length - 1} - cast(user_id as int)")
     assert wrong.count() == 0
+
+
+def test_export_windows_choose_records_by_their_own_bounds(spark):
+    day = dt.date(2026, 3, 31)
+    bet = lambda date, number: {"bet_date": date, "bet_id": number, "user_id": "7"}
+    mart = Mart(exports(spark, users=[{"user_id": "7", "register_time": "2026-03-31 23:59:59", "last_login_time": "2026-03-31 08:00:00"},
+                                      {"user_id": "8", "register_time": "2026-03-30 08:00:00"}],
+                        bets=[bet("2026/3/31", "a"), bet("2026/3/30", "b"), bet("2026/3/31", "a"), bet(None, "c")]))
+    records = daily.covered_records(mart, daily.extract_windows(day, weekly_extra=True))
+    assert sorted((r["task_variant"], r["record_key"]) for r in records.collect()) == [
+        ("bet_daily", "7|2026-03-31|a"), ("user_full_weekly", "7"), ("user_full_weekly", "8"), ("user_login_daily", "7"), ("user_reg_daily", "7")]
+    bets = daily.covered_records(mart, [w for w in daily.extract_windows(day) if w[1] == "bet"])
+    plan = bets._jdf.queryExecution().optimizedPlan().toString()
+    assert "2026-03-31" in plan[plan.rindex("Window"):], "other dates' bets go before versions are compared"
