@@ -16,6 +16,7 @@ from playerlens.sources import ingest as ig
 from playerlens.sources import landing as ld
 from playerlens.sources import storage
 from playerlens.sources.specs import USER
+from playerlens.streaming.ingest import stream_ingest_files
 
 LEDGER = "dt date, source string, task_variant string, filename string, hash string, rows bigint, inserted_at timestamp_ntz"
 
@@ -124,3 +125,15 @@ def test_run_time_does_not_depend_on_the_time_zone_of_the_process(spark, monkeyp
     monkeypatch.undo()
     time.tzset()
     assert found == {"2026-04-01 02:00:00"}
+
+
+def test_small_files_arriving_together_are_loaded_together(spark, folders, scratch):
+    landing, tables, raw = folders
+    for k in range(9):
+        export(landing, f"{k}.csv", [f"{k},Ann"])
+    loaded = stream_ingest_files(spark, landing, tables, raw, os.path.join(scratch, "progress"))
+    assert loaded.count() == 9 and len(storage.committed_batches(spark, os.path.join(raw, "file_ledger"))) == 1
+    apart = os.path.join(scratch, "apart")
+    one_by_one = stream_ingest_files(spark, landing, tables, apart, os.path.join(scratch, "progress apart"), bytes_per_trigger=1)
+    assert sorted(one_by_one.select("hash", "rows").collect()) == sorted(loaded.select("hash", "rows").collect())
+    assert len(storage.committed_batches(spark, os.path.join(apart, "file_ledger"))) == 9
