@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from playerlens.plans import core
+from playerlens.plans import core, ops
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [core.fact_bet, core.fact_recharge, core.fact_withdraw])
+@pytest.mark.parametrize("report", [core.fact_bet, core.fact_recharge, core.fact_withdraw, ops.stake_quantiles_approx])
 def test_versions_are_not_sorted_before_they_are_dealt_out(spark, sf001, report):
     plan = plan_of(report(spark, sf001))
     before_shuffle = plan.rsplit("Exchange hashpartitioning", 1)[1]
