@@ -29,7 +29,8 @@ def _changes(staged: DataFrame, keys: list[str], order: list[Column], amounts: d
     loaded = staged.where(not_blank(keys[-1])).select(*[F.col(k).alias(f"key_{k}") for k in keys], F.col("dt").alias("load_date"), version.alias("version"))
     record = [f"key_{k}" for k in keys]
     by_date = Window.partitionBy(*record).orderBy("load_date")
-    current = loaded.groupBy(*record, "load_date").agg(F.max("version").alias("version")).withColumn("version", F.max("version").over(by_date))
+    # Dealt out by record once, which serves both the aggregate and the window.
+    current = loaded.repartition(*record).groupBy(*record, "load_date").agg(F.max("version").alias("version")).withColumn("version", F.max("version").over(by_date))
     steps = current.select("load_date", F.col("version.adds").alias("new"), F.lag("version").over(by_date)["adds"].alias("old"))
     side = lambda name, sign: F.struct(F.col(f"{name}.biz_date").alias("biz_date"), *[(sign * F.col(f"{name}.{a}")).cast("decimal(38,0)").alias(a) for a in amounts])
     moved = steps.where(~F.col("new").eqNullSafe(F.col("old")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playerlens.plans import core, ops
+from playerlens.plans import core, ops, reports
 
 
 def plan_of(df) -> str:
@@ -16,3 +16,8 @@ def test_versions_are_not_sorted_before_they_are_dealt_out(spark, sf001, report)
     plan = plan_of(report(spark, sf001))
     before_shuffle = plan.rsplit("Exchange hashpartitioning", 1)[1]
     assert "Sort" in plan and "Sort" not in before_shuffle
+
+
+def test_revisions_deal_out_each_record_once(spark, sf001):
+    plan = plan_of(reports.daily_total_revisions(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(key_bet_id") + plan.count("Exchange hashpartitioning(key_user_id") == 1
