@@ -14,7 +14,7 @@ from playerlens.plans import ingest as pi
 from playerlens.sources import file_bytes
 from playerlens.sources import ingest as ig
 from playerlens.sources import landing as ld
-from playerlens.sources import storage
+from playerlens.sources import release, storage
 from playerlens.sources.specs import USER
 from playerlens.streaming.ingest import stream_ingest_files
 
@@ -137,3 +137,11 @@ def test_small_files_arriving_together_are_loaded_together(spark, folders, scrat
     one_by_one = stream_ingest_files(spark, landing, tables, apart, os.path.join(scratch, "progress apart"), bytes_per_trigger=1)
     assert sorted(one_by_one.select("hash", "rows").collect()) == sorted(loaded.select("hash", "rows").collect())
     assert len(storage.committed_batches(spark, os.path.join(apart, "file_ledger"))) == 9
+
+
+def test_releases_and_history_are_stored_compressed(spark, scratch):
+    rows = spark.createDataFrame([("a", dt.date(2026, 1, 1))], "user_id string, day date")
+    folder, counts = release.write_release(spark, scratch, "r1", {"players": rows}, "players")
+    storage.replace_date_slice(rows, os.path.join(scratch, "history"), "day", dt.date(2026, 1, 1))
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert counts == {"players": 1} and files and all(".zstd." in name for name in files)
