@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from playerlens.operators import facts as fx
@@ -33,3 +35,9 @@ def test_file_hashes_travel_as_bytes_and_come_back_as_they_were(spark):
     facts = fx.fact_bet(st.stage_bet(bets))
     assert "unhex" in plan_of(facts).rsplit("Exchange hashpartitioning", 1)[1]
     assert [r["file_hash"] for r in sorted(facts.collect(), key=lambda r: int(r["user_id"]))] == hashes
+
+
+def test_larger_tables_are_dealt_out_to_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(fx, "TASK_BYTES", 1000, raising=False)
+    tasks = re.findall(r"Exchange hashpartitioning\(user_id.* (\d+)\)", plan_of(ops.stake_quantiles_approx(spark, sf001)))
+    assert max(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
