@@ -20,6 +20,7 @@ from playerlens.plans import incremental as pinc
 from playerlens.plans import ops
 from playerlens.plans.core import load_settings
 from playerlens.plans.model import AsOfModel
+from playerlens.session import stored_step
 from playerlens.sources import release, storage
 from playerlens.sources.tables import RawExports
 
@@ -35,13 +36,19 @@ def _arrived(raw: RawExports, when: Column, listed: Column) -> RawExports:
     return RawExports(kept.users, kept.deposits, kept.withdrawals, kept.bets, kept.bonuses, raw.ledger.where(listed))
 
 
-def _busy_runs(raw: RawExports, first: dt.datetime, last: dt.datetime) -> set[int]:
-    """The numbers of the runs before which anything arrived since the run before; at most one for each run."""
-    times = [t.select(F.col("ingested_at").alias("at")) for t in (raw.users, raw.deposits, raw.withdrawals, raw.bets, raw.bonuses)]
-    times.append(raw.ledger.select(F.col("inserted_at").alias("at")))
+def _busy_runs(raw: RawExports, first: dt.datetime, last: dt.datetime) -> dict[int, tuple[str, ...]]:
+    """The numbers of the runs before which anything arrived since the run before, and the facts that it can change.
+
+    New ledger rows can change which bonus file counts.
+    """
+    exports = zip(pinc.FACT_TABLES, (raw.users, raw.deposits, raw.withdrawals, raw.bets, raw.bonuses))
+    times = [t.select(F.lit(fact).alias("fact"), F.col("ingested_at").alias("at")) for fact, t in exports]
+    times.append(raw.ledger.select(F.lit("bonus").alias("fact"), F.col("inserted_at").alias("at")))
     seconds = F.timestamp_diff("SECOND", wall_clock(first), F.col("at"))
     late = reduce(DataFrame.unionByName, times).where((F.col("at") > wall_clock(first)) & (F.col("at") <= wall_clock(last)))
-    return {r[0] for r in late.select(F.ceil((seconds + F.when(F.date_trunc("second", "at") < F.col("at"), 1).otherwise(0)) / STEP.total_seconds())).distinct().collect()}
+    run = F.ceil((seconds + F.when(F.date_trunc("second", "at") < F.col("at"), 1).otherwise(0)) / STEP.total_seconds())
+    found = {tuple(r) for r in late.select(run, "fact").distinct().collect()}  # a few for each run
+    return {number: tuple(fact for fact in pinc.FACT_TABLES if (number, fact) in found) for number, _ in found}
 
 
 def _published_figures(spark: SparkSession, releases: str) -> tuple:
@@ -77,15 +84,15 @@ def realtime_releases(spark: SparkSession, data_dir: str, first_run: dt.datetime
         by_now = lambda column: F.col(column) <= wall_clock(now)
         seen = _arrived(raw, by_now("ingested_at"), by_now("inserted_at"))
         if facts is None and before is None:
-            facts, profile = pinc.initial_state(seen, state)
+            facts, profile = pinc.initial_state(seen, state, inc.PROFILE_COLUMNS)
         else:
             if facts is None:  # go on from the stored state
-                facts = pinc.read_facts(spark, state, inc.build(raw))
-                profile = pinc.read_profile(spark, state, inc.profile_for(inc.build(raw)))
+                like = inc.build(raw, inc.PROFILE_COLUMNS)
+                facts, profile = pinc.read_facts(spark, state, like), pinc.read_profile(spark, state, inc.profile_for(like))
             if number in busy:
                 since = lambda column: by_now(column) & (F.col(column) > wall_clock(now - STEP))
                 new = _arrived(raw, since("ingested_at"), since("inserted_at"))
-                facts, profile, _ = pinc.apply_batch(facts, profile, new, seen.bonuses, seen.ledger, state, name)
+                facts, profile, _ = pinc.apply_batch(facts, profile, new, seen.bonuses, seen.ledger, state, name, busy[number])
                 model = None
         published = False
         if force_publish or now.hour % 2 == 0:
@@ -95,9 +102,9 @@ def realtime_releases(spark: SparkSession, data_dir: str, first_run: dt.datetime
                 mart.set(layer, rows)
             if model is None or model.as_of != now.date():
                 model = AsOfModel.of(mart, settings, now.date())
-                model.__dict__["labelled"] = model.labelled.checkpoint()  # shared by all runs until something arrives
+                model.__dict__["labelled"] = stored_step(model.labelled, "labelled")  # shared by all runs until something arrives
             try:
-                ops.publish_for(spark, mart, model, releases, f"rt{name}", now, os.path.join(root, "overview_history"))
+                ops.publish_for(spark, mart, model, releases, f"rt{name}", now, os.path.join(root, "overview_history"), labels_stored=True)
                 published = True
             except release.PublishBlocked:
                 pass
